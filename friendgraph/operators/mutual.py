@@ -89,10 +89,10 @@ def mutual_counts(common_rows: DataFrame) -> DataFrame:
 
 
 def with_empty_lists(pairs: DataFrame, lists: DataFrame) -> DataFrame:
-    """Every pair of ``pairs`` with its list from ``lists``, an empty list when it has none."""
+    """Every row of ``pairs`` (other columns kept) with its list from ``lists``, empty when it has none."""
     empty = F.array().cast("array<bigint>")
     return pairs.join(lists, ["user_a", "user_b"], "left").select(
-        "user_a", "user_b", F.coalesce(F.col("mutual_friends"), empty).alias("mutual_friends")
+        *pairs.columns, F.coalesce(F.col("mutual_friends"), empty).alias("mutual_friends")
     )
 
 

@@ -2,45 +2,76 @@
 
 Friend graphs are heavily skewed: one user may lead a third of all lines or be
 listed by millions. A plain shuffle join sends every row of such a key to one
-task. Here the few heaviest keys are found first (at most ``HEAVY_KEYS`` of
-them, so their set has a proven size bound and may be broadcast). Rows of
-heavy keys are joined map-side against a broadcast of just the matching
-dimension rows, wherever those rows already sit; the remaining light keys
-take the ordinary shuffle join, in which no key can hold more rows than the
-lightest heavy key.
+task. Here the heaviest keys are found first - at most ``HEAVY_KEYS`` of them,
+so the table has a proven size bound and is broadcast - together with their
+weight (row count or degree). Each heavy key is *salted*: its rows on the big
+side are spread over ``ceil(weight / rows_per_split)`` sub-keys by a hash of
+other columns, and its rows on the small side are copied once per sub-key.
+The join then runs on ``(key, salt)`` as one shuffle join in which no task
+receives more than about ``rows_per_split`` rows of any key.
+
+``rows_per_split`` defaults to ``ROWS_PER_SPLIT`` and can be set per session
+with the ``friendgraph.skew.rowsPerSplit`` configuration.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the number of keys treated as heavy; this bounds every broadcast below.
+# Upper bound on the number of keys treated as heavy; this bounds the broadcast heavy table.
 HEAVY_KEYS = 1024
+# Rows of one key that one task should receive at most, before the key is split.
+ROWS_PER_SPLIT = 1 << 20
+# Upper bound on the splits of one key, which bounds the copies of its small-side rows.
+MAX_SPLITS = 4096
+ROWS_PER_SPLIT_CONF = "friendgraph.skew.rowsPerSplit"
 
 
 def top_keys(counts: DataFrame, key: str, weight: str, k: int = HEAVY_KEYS) -> DataFrame:
-    """The ``k`` keys of largest ``weight`` (ties: larger key first), as a one-column frame of at most k rows."""
-    return counts.orderBy(F.desc(weight), F.desc(key)).limit(k).select(key)
+    """``(key, weight)`` of the ``k`` keys of largest weight (ties: larger key first); at most k rows."""
+    return counts.orderBy(F.desc(weight), F.desc(key)).limit(k).select(key, F.col(weight).alias("weight"))
 
 
 def heavy_keys(df: DataFrame, key: str, k: int = HEAVY_KEYS) -> DataFrame:
-    """The ``k`` keys with the most rows in ``df``; the count is partially aggregated map-side."""
+    """The ``k`` keys with the most rows in ``df`` and their row counts (partially aggregated map-side)."""
     return top_keys(df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")), key, "_rows", k)
 
 
-def split_join(big: DataFrame, small: DataFrame, key: str, heavy: DataFrame, how: str = "inner") -> DataFrame:
-    """Join ``big`` to ``small`` on ``key`` with heavy keys joined map-side.
+def rows_per_split(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(ROWS_PER_SPLIT_CONF, str(ROWS_PER_SPLIT)))
+
+
+def split_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    heavy: DataFrame,
+    how: str = "inner",
+    spread: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join ``big`` to ``small`` on ``key``, splitting heavy keys over several tasks.
 
-    ``small`` must hold few rows per heavy key (at most one per key for a
-    dimension, or a bounded number as the caller proves), so that its heavy part
-    is bounded by the size of ``heavy``. ``how`` is ``inner`` or ``left``.
+    ``heavy`` is ``(key, weight)`` with a bounded number of rows. Rows of
+    ``big`` are spread over a heavy key's splits by a hash of ``spread``
+    (default: all other columns); rows of ``small`` for a heavy key are copied
+    to every split, so ``small`` should hold few rows per heavy key. ``how`` is
+    ``inner`` or ``left``; every row of ``big`` meets each matching row of
+    ``small`` exactly once, as in an unsplit join.
     """
-    hk = F.broadcast(heavy.select(key))
-    small_heavy = F.broadcast(small.join(hk, key, "left_semi"))
-    heavy_rows = big.join(hk, key, "left_semi").join(small_heavy, key, how)
-    light_rows = big.join(hk, key, "left_anti").join(small.join(hk, key, "left_anti"), key, how)
-    return heavy_rows.unionByName(light_rows)
+    per_split = rows_per_split(big)
+    splits = F.least(F.lit(MAX_SPLITS), F.ceil(F.col("weight") / F.lit(per_split))).cast("int")
+    table = F.broadcast(heavy.select(key, splits.alias("_splits")).where(F.col("_splits") > 1))
+    spread_cols = list(spread) if spread else [c for c in big.columns if c != key]
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.col("_splits")).cast("int")
+    big_salted = big.join(table, key, "left").select(
+        *big.columns, F.coalesce(bucket, F.lit(0)).alias("_salt")
+    )
+    copies = F.when(F.col("_splits").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_splits") - 1))
+    small_salted = small.join(table, key, "left").select(*small.columns, F.explode(copies).alias("_salt"))
+    return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
 
 
 def lookup(big: DataFrame, dim: DataFrame, key: str, heavy: DataFrame | None = None) -> DataFrame:

@@ -21,10 +21,20 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "friendgraph", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session with the recommended settings; extra settings as keyword arguments (dots as ``__``)."""
+def build_session(
+    master: str = "local[*]",
+    app_name: str = "friendgraph",
+    shuffle_partitions: int = 8,
+    driver_memory: str = "8g",
+    **conf: str,
+) -> SparkSession:
+    """A session with the recommended settings; extra settings as keyword arguments (dots as ``__``).
+
+    ``driver_memory`` only matters in local mode, where the driver JVM runs every task.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(RECOMMENDED_CONF)
+    settings["spark.driver.memory"] = driver_memory
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.ui.enabled"] = "false"
     settings["spark.ui.showConsoleProgress"] = "false"
