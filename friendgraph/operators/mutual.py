@@ -10,9 +10,10 @@ the sum over pairs of the smaller degree, O(m^1.5) for m entries
 a whole list.
 
 Heavy users: if ``x`` is among the top-degree users, ``y`` is too, because it
-ranks above ``x``. The pairs of heavy ``x`` therefore number at most
-``HEAVY_KEYS**2 / 2`` and are broadcast, and the heavy users' entries are
-joined map-side where they lie; light users go through the shuffle join.
+ranks above ``x``, so a heavy ``x`` has few pairs (at most ``HEAVY_KEYS``)
+but many entries. The expansion join salts such ``x``: its entries are spread
+over several tasks and its few pairs copied to each (see
+:func:`friendgraph.operators.skew.split_join`).
 """
 
 from __future__ import annotations
