@@ -12,17 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.operators.skew import HEAVY_KEYS, top_keys
+from friendgraph.operators.skew import HEAVY_KEYS, HeavyKeys, top_keys
 
 
 def friend_edges(parsed: DataFrame) -> DataFrame:
-    """One ``(user_id, friend_id)`` row per friend token of every kept line (a bag)."""
+    """One ``(user_id, friend_id)`` row per friend of every parsed line (a bag)."""
     return parsed.select("user_id", F.explode("friends").alias("friend_id"))
 
 
-def merged_edges(parsed: DataFrame) -> DataFrame:
-    """Distinct ``(user_id, friend_id)`` entries over all kept lines: the merged graph."""
-    return friend_edges(parsed).distinct()
+def merged_edges(entries: DataFrame) -> DataFrame:
+    """Distinct ``(user_id, friend_id)`` over an entry bag: the merged graph."""
+    return entries.select("user_id", "friend_id").distinct()
 
 
 def merge_adjacency(edges: DataFrame) -> DataFrame:
@@ -42,9 +42,9 @@ def out_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
 
 
-def heavy_users(degrees: DataFrame, k: int = HEAVY_KEYS) -> DataFrame:
-    """The ``k`` users of largest degree (ties: larger id first); at most k rows."""
-    return top_keys(degrees, "user_id", "degree", k)
+def heavy_users(degrees: DataFrame, k: int = HEAVY_KEYS) -> HeavyKeys:
+    """The ``k`` users of largest degree (ties: larger id first), fetched once; at most k entries."""
+    return HeavyKeys.of(top_keys(degrees, "user_id", "degree", k))
 
 
 def pair_links(edges: DataFrame) -> DataFrame:

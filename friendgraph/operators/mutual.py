@@ -21,18 +21,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.operators.skew import split_join
+from friendgraph.operators.skew import HeavyKeys, split_join
 
 
-def orient_pairs(pairs: DataFrame, degrees: DataFrame, heavy: DataFrame) -> DataFrame:
+def orient_pairs(pairs: DataFrame, degrees: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """Add ``x`` (endpoint of smaller ``(degree, id)``), ``y`` (the other) and ``degree_x``.
 
     ``pairs`` has ``user_a``, ``user_b``; both endpoints must have a degree.
     """
     deg_a = degrees.select(F.col("user_id").alias("user_a"), F.col("degree").alias("_deg_a"))
     deg_b = degrees.select(F.col("user_id").alias("user_b"), F.col("degree").alias("_deg_b"))
-    with_a = split_join(pairs, deg_a, "user_a", heavy.withColumnRenamed("user_id", "user_a"))
-    with_b = split_join(with_a, deg_b, "user_b", heavy.withColumnRenamed("user_id", "user_b"))
+    with_a = split_join(pairs, deg_a, "user_a", heavy)
+    with_b = split_join(with_a, deg_b, "user_b", heavy)
     a_first = (F.col("_deg_a") < F.col("_deg_b")) | (
         (F.col("_deg_a") == F.col("_deg_b")) & (F.col("user_a") < F.col("user_b"))
     )
@@ -49,7 +49,7 @@ def common_neighbour_rows(
     pairs: DataFrame,
     edges: DataFrame,
     degrees: DataFrame,
-    heavy: DataFrame,
+    heavy: HeavyKeys,
     sample_size: int | None = None,
 ) -> DataFrame:
     """``(user_a, user_b, common_id, weight)``: one row per id listed by both users of a pair.
@@ -69,12 +69,12 @@ def common_neighbour_rows(
         entries = entries.withColumn("weight", F.lit(1.0))
     else:
         xdeg = degrees.select(F.col("user_id").alias("x"), F.col("degree").alias("_deg"))
-        entries = split_join(entries, xdeg, "x", heavy.withColumnRenamed("user_id", "x"))
+        entries = split_join(entries, xdeg, "x", heavy)
         rate = F.least(F.lit(1.0), F.lit(float(sample_size)) / F.col("_deg"))
         # Same hash for every pair, so a user's sample is one consistent subset of its list.
         unit = (F.xxhash64("common_id") & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
         entries = entries.where(unit < rate).select("x", "common_id", (F.lit(1.0) / rate).alias("weight"))
-    expanded = split_join(entries, oriented, "x", heavy.withColumnRenamed("user_id", "x"))
+    expanded = split_join(entries, oriented, "x", heavy)
     probe = edges.select(F.col("user_id").alias("y"), F.col("friend_id").alias("common_id"))
     return expanded.join(probe, ["y", "common_id"], "left_semi").select("user_a", "user_b", "common_id", "weight")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from friendgraph.functions.dates import as_of_column, lenient_mdy_date, whole_years_between
 from friendgraph.operators.ranking import rows_at_group_max
-from friendgraph.operators.skew import heavy_keys, lookup
+from friendgraph.operators.skew import HeavyKeys, heavy_keys, lookup
 
 
 def latest_profiles(parsed: DataFrame) -> DataFrame:
@@ -32,20 +32,23 @@ def profile_ages(profiles: DataFrame, as_of: dt.date | str | None = None) -> Dat
     )
 
 
-def _friend_heavy(edges: DataFrame) -> DataFrame:
+def heavy_friends(edges: DataFrame) -> HeavyKeys:
+    """The most-listed ids of ``edges`` and their in-degrees (bounded, fetched once)."""
     return heavy_keys(edges, "friend_id")
 
 
-def friend_profiles(edges: DataFrame, profiles: DataFrame) -> DataFrame:
+def friend_profiles(edges: DataFrame, profiles: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """``(user_id, friend_id, name, dob_text)`` for every merged entry; nulls without a profile."""
     dim = profiles.select(F.col("user_id").alias("friend_id"), "name", "dob_text")
-    return lookup(edges, dim, "friend_id", _friend_heavy(edges)).select("user_id", "friend_id", "name", "dob_text")
+    heavy = heavy if heavy is not None else heavy_friends(edges)
+    return lookup(edges, dim, "friend_id", heavy).select("user_id", "friend_id", "name", "dob_text")
 
 
-def friend_ages(edges: DataFrame, ages: DataFrame) -> DataFrame:
+def friend_ages(edges: DataFrame, ages: DataFrame, heavy: HeavyKeys | None = None) -> DataFrame:
     """``(user_id, friend_id, age)`` for every merged entry; null age without a profile."""
     dim = ages.select(F.col("user_id").alias("friend_id"), "age")
-    return lookup(edges, dim, "friend_id", _friend_heavy(edges)).select("user_id", "friend_id", "age")
+    heavy = heavy if heavy is not None else heavy_friends(edges)
+    return lookup(edges, dim, "friend_id", heavy).select("user_id", "friend_id", "age")
 
 
 def oldest_friend_age(ages_of_friends: DataFrame) -> DataFrame:
@@ -53,25 +56,31 @@ def oldest_friend_age(ages_of_friends: DataFrame) -> DataFrame:
     return ages_of_friends.groupBy("user_id").agg(F.max("age").alias("max_friend_age"))
 
 
-def oldest_friends(ages_of_friends: DataFrame, profiles: DataFrame, heavy: DataFrame) -> DataFrame:
-    """``(user_id, friend_id, age, name)``: the friends of greatest known age per user, ties kept."""
+def oldest_friends(
+    ages_of_friends: DataFrame, profiles: DataFrame, heavy_users: HeavyKeys, heavy_listed: HeavyKeys
+) -> DataFrame:
+    """``(user_id, friend_id, age, name)``: the friends of greatest known age per user, ties kept.
+
+    ``heavy_users`` are the users with the longest lists, ``heavy_listed`` the most-listed ids.
+    """
     known = ages_of_friends.where(F.col("age").isNotNull())
-    top = rows_at_group_max(known, "user_id", "age", heavy)
+    top = rows_at_group_max(known, "user_id", "age", heavy_users)
     names = profiles.select(F.col("user_id").alias("friend_id"), "name")
-    return lookup(top, names, "friend_id").select("user_id", "friend_id", "age", "name")
+    return lookup(top, names, "friend_id", heavy_listed).select("user_id", "friend_id", "age", "name")
 
 
-def attach_details(mutual: DataFrame, profiles: DataFrame) -> DataFrame:
+def attach_details(mutual: DataFrame, profiles: DataFrame, heavy_listed: HeavyKeys) -> DataFrame:
     """Replace ``mutual_friends`` by ``details``: ascending ``struct(user_id, name, dob_text)`` per id.
 
     Lists are exploded to rows, names attached by a skew-safe join and the
     structs re-collected per pair; a pair with no mutual friend gets ``[]``.
-    Other columns of ``mutual`` are kept.
+    Other columns of ``mutual`` are kept. ``heavy_listed`` are the most-listed
+    ids, the ones that can be a mutual friend of very many pairs.
     """
     keep = [c for c in mutual.columns if c not in ("mutual_friends",)]
     rows = mutual.select(*keep, F.explode_outer("mutual_friends").alias("friend_id"))
     dim = profiles.select(F.col("user_id").alias("friend_id"), "name", "dob_text")
-    named = lookup(rows, dim, "friend_id")
+    named = lookup(rows, dim, "friend_id", heavy_listed)
     entry = F.when(
         F.col("friend_id").isNotNull(),
         F.struct(F.col("friend_id").alias("user_id"), F.col("name"), F.col("dob_text")),

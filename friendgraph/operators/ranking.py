@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from friendgraph.operators.skew import split_join
+from friendgraph.operators.skew import HeavyKeys, split_join
 
 
 def rows_at_max(df: DataFrame, value: str) -> DataFrame:
@@ -19,14 +19,14 @@ def rows_at_max(df: DataFrame, value: str) -> DataFrame:
     return df.join(F.broadcast(top), F.col(value) == F.col("_top")).drop("_top")
 
 
-def rows_at_group_max(df: DataFrame, group: str, value: str, heavy: DataFrame) -> DataFrame:
+def rows_at_group_max(df: DataFrame, group: str, value: str, heavy: HeavyKeys) -> DataFrame:
     """Rows whose ``value`` equals the greatest non-null ``value`` of their ``group``, ties kept.
 
     The per-group maximum is partially aggregated; joining it back uses the
     heavy-key split so a very large group is not funnelled into one task.
     """
     top = df.groupBy(group).agg(F.max(value).alias("_top"))
-    joined = split_join(df, top, group, heavy.withColumnRenamed(heavy.columns[0], group))
+    joined = split_join(df, top, group, heavy)
     return joined.where(F.col(value) == F.col("_top")).drop("_top")
 
 

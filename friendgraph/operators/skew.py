@@ -3,12 +3,14 @@
 Friend graphs are heavily skewed: one user may lead a third of all lines or be
 listed by millions. A plain shuffle join sends every row of such a key to one
 task. Here the heaviest keys are found first - at most ``HEAVY_KEYS`` of them,
-so the table has a proven size bound and is broadcast - together with their
-weight (row count or degree). Each heavy key is *salted*: its rows on the big
-side are spread over ``ceil(weight / rows_per_split)`` sub-keys by a hash of
-other columns, and its rows on the small side are copied once per sub-key.
-The join then runs on ``(key, salt)`` as one shuffle join in which no task
-receives more than about ``rows_per_split`` rows of any key.
+a proven bound, so they are fetched once to the driver as a small table -
+together with their weight (row count or degree). A key heavier than
+``rows_per_split`` is *salted*: its rows on the big side are spread over
+``ceil(weight / rows_per_split)`` sub-keys by a hash of other columns, and its
+rows on the small side are copied once per sub-key. The join then runs on
+``(key, salt)`` as one shuffle join in which no task receives more than about
+``rows_per_split`` rows of any key. When no key is that heavy the join is
+planned as an ordinary join.
 
 ``rows_per_split`` defaults to ``ROWS_PER_SPLIT`` and can be set per session
 with the ``friendgraph.skew.rowsPerSplit`` configuration.
@@ -16,12 +18,14 @@ with the ``friendgraph.skew.rowsPerSplit`` configuration.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the number of keys treated as heavy; this bounds the broadcast heavy table.
+# Upper bound on the number of keys treated as heavy; this bounds the heavy table.
 HEAVY_KEYS = 1024
 # Rows of one key that one task should receive at most, before the key is split.
 ROWS_PER_SPLIT = 1 << 20
@@ -30,14 +34,35 @@ MAX_SPLITS = 4096
 ROWS_PER_SPLIT_CONF = "friendgraph.skew.rowsPerSplit"
 
 
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The heaviest keys of some table and their weights (at most ``HEAVY_KEYS`` entries)."""
+
+    weights: dict
+
+    @classmethod
+    def of(cls, top: DataFrame) -> "HeavyKeys":
+        """Fetch a ``(key, weight)`` frame of bounded size, such as :func:`top_keys` returns."""
+        return cls({r[0]: int(r[1]) for r in top.collect()})
+
+    def splits(self, per_split: int) -> dict:
+        """Keys heavier than ``per_split`` and the number of splits each gets."""
+        out = {}
+        for key, weight in self.weights.items():
+            n = min(MAX_SPLITS, math.ceil(weight / per_split))
+            if n > 1:
+                out[key] = n
+        return out
+
+
 def top_keys(counts: DataFrame, key: str, weight: str, k: int = HEAVY_KEYS) -> DataFrame:
     """``(key, weight)`` of the ``k`` keys of largest weight (ties: larger key first); at most k rows."""
     return counts.orderBy(F.desc(weight), F.desc(key)).limit(k).select(key, F.col(weight).alias("weight"))
 
 
-def heavy_keys(df: DataFrame, key: str, k: int = HEAVY_KEYS) -> DataFrame:
-    """The ``k`` keys with the most rows in ``df`` and their row counts (partially aggregated map-side)."""
-    return top_keys(df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")), key, "_rows", k)
+def heavy_keys(df: DataFrame, key: str, k: int = HEAVY_KEYS) -> HeavyKeys:
+    """The ``k`` keys with the most rows in ``df`` (counts partially aggregated map-side)."""
+    return HeavyKeys.of(top_keys(df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")), key, "_rows", k))
 
 
 def rows_per_split(df: DataFrame) -> int:
@@ -48,33 +73,33 @@ def split_join(
     big: DataFrame,
     small: DataFrame,
     key: str,
-    heavy: DataFrame,
+    heavy: HeavyKeys,
     how: str = "inner",
     spread: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``key``, splitting heavy keys over several tasks.
 
-    ``heavy`` is ``(key, weight)`` with a bounded number of rows. Rows of
-    ``big`` are spread over a heavy key's splits by a hash of ``spread``
-    (default: all other columns); rows of ``small`` for a heavy key are copied
-    to every split, so ``small`` should hold few rows per heavy key. ``how`` is
-    ``inner`` or ``left``; every row of ``big`` meets each matching row of
-    ``small`` exactly once, as in an unsplit join.
+    Rows of ``big`` are spread over a heavy key's splits by a hash of
+    ``spread`` (default: all other columns); rows of ``small`` for a heavy key
+    are copied to every split, so ``small`` should hold few rows per heavy key.
+    ``how`` is ``inner`` or ``left``; every row of ``big`` meets each matching
+    row of ``small`` exactly once, as in an unsplit join.
     """
-    per_split = rows_per_split(big)
-    splits = F.least(F.lit(MAX_SPLITS), F.ceil(F.col("weight") / F.lit(per_split))).cast("int")
-    table = F.broadcast(heavy.select(key, splits.alias("_splits")).where(F.col("_splits") > 1))
+    splits = heavy.splits(rows_per_split(big))
+    if not splits:
+        return big.join(small, key, how)
+    table = F.broadcast(
+        big.sparkSession.createDataFrame(list(splits.items()), f"{key} bigint, _splits int")
+    )
     spread_cols = list(spread) if spread else [c for c in big.columns if c != key]
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.col("_splits")).cast("int")
-    big_salted = big.join(table, key, "left").select(
-        *big.columns, F.coalesce(bucket, F.lit(0)).alias("_salt")
-    )
+    big_salted = big.join(table, key, "left").select(*big.columns, F.coalesce(bucket, F.lit(0)).alias("_salt"))
     copies = F.when(F.col("_splits").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_splits") - 1))
     small_salted = small.join(table, key, "left").select(*small.columns, F.explode(copies).alias("_salt"))
     return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
 
 
-def lookup(big: DataFrame, dim: DataFrame, key: str, heavy: DataFrame | None = None) -> DataFrame:
+def lookup(big: DataFrame, dim: DataFrame, key: str, heavy: HeavyKeys | None = None) -> DataFrame:
     """Left join ``big`` to a dimension ``dim`` (one row per ``key``), keeping every row of ``big``."""
     if heavy is None:
         heavy = heavy_keys(big, key)

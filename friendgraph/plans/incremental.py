@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from friendgraph.operators import adjacency as adj
 from friendgraph.operators import profiles as prof
 from friendgraph.operators.mutual import common_neighbour_rows, mutual_counts, with_zero_counts
-from friendgraph.sources.friend_lines import parse_friend_lines, rejected_friend_lines
+from friendgraph.sources.friend_lines import friend_tokens, rejected_friend_lines
 from friendgraph.sources.profile_lines import parse_profile_lines, rejected_profile_lines
 
 ADJACENCY_SCHEMA = "user_id bigint, friends array<bigint>, friend_count bigint"
@@ -93,7 +93,7 @@ def upsert_merged_adjacency(spark: SparkSession, store: str, delivery: DataFrame
     """Merge one delivery of friend-list lines into the stored adjacency at ``store``; returns the new table."""
     table = SnapshotTable(spark, f"{store}/adjacency", ADJACENCY_SCHEMA)
     _quarantine(store, rejected_friend_lines(delivery), delivery_id)
-    new_edges = adj.merged_edges(parse_friend_lines(delivery))
+    new_edges = adj.merged_edges(friend_tokens(delivery))
     return table.commit(merge_adjacency_delivery(table.current(), new_edges))
 
 

@@ -3,7 +3,8 @@
 ``FriendGraph`` holds the lazy DataFrames every job shares (parsed lines,
 merged edges, degrees, heavy users, pair links, profiles) so that one job's
 plan reuses one definition of each; Spark then reuses identical exchanges.
-Nothing here runs a Spark action.
+The merged edge table is written once the first time a plan needs it, and the
+bounded heavy-user table is fetched; nothing else runs a Spark action.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from friendgraph.operators import adjacency as adj
 from friendgraph.operators import profiles as prof
-from friendgraph.sources.friend_lines import parse_friend_lines
+from friendgraph.operators.skew import HeavyKeys
+from friendgraph.session import materialize
+from friendgraph.sources.friend_lines import friend_tokens, parse_friend_lines
 from friendgraph.sources.pair_counts import parse_saved_pair_counts
 from friendgraph.sources.profile_lines import parse_profile_lines
 from friendgraph.sources.tables import FRIEND_LINES, PAIR_REQUESTS, PROFILE_LINES, SAVED_PAIR_COUNTS, load_table
@@ -33,11 +36,12 @@ class FriendGraph:
 
     @cached_property
     def entry_bag(self) -> DataFrame:
-        return adj.friend_edges(self.parsed)
+        return friend_tokens(self.lines).select("user_id", "friend_id")
 
     @cached_property
     def edges(self) -> DataFrame:
-        return adj.merged_edges(self.parsed)
+        """Merged entries, parsed and de-duplicated once and written: every pass reads two longs per row."""
+        return materialize(adj.merged_edges(self.entry_bag), "merged-edges")
 
     @cached_property
     def adjacency(self) -> DataFrame:
@@ -48,9 +52,15 @@ class FriendGraph:
         return adj.out_degrees(self.edges)
 
     @cached_property
-    def heavy(self) -> DataFrame:
+    def heavy(self) -> HeavyKeys:
+        """Top users by degree; fetched (one small job) the first time a plan needs them."""
         return adj.heavy_users(self.degrees)
 
+    @cached_property
+    def heavy_listed(self) -> HeavyKeys:
+        """Most-listed ids and their in-degrees; fetched the first time a plan needs them."""
+        return prof.heavy_friends(self.edges)
+
     @cached_property
     def links(self) -> DataFrame:
         return adj.pair_links(self.edges)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -63,6 +63,19 @@ def shared_work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and return it read from there.
+
+    Later passes read the compact written table instead of recomputing the
+    lineage (one pass, unlike an RDD checkpoint that computes it twice), and
+    a lost executor's share is re-read rather than re-derived. The folder
+    belongs to this run and is never reused.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared work folder for one run of a job."""
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

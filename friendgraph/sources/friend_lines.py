@@ -33,6 +33,25 @@ def parse_friend_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def friend_tokens(lines: DataFrame) -> DataFrame:
+    """One ``(line_id, user_id, friend_id)`` row per non-empty friend token of every kept line.
+
+    The tokens are exploded as text and parsed as plain columns, so the whole
+    parse runs in generated code; no per-line array is built.
+    """
+    fields = _with_fields(lines).where(F.size("_fields") == 2)
+    tokens = fields.select(
+        "line_id",
+        F.get(F.col("_fields"), 0).alias("_user"),
+        F.explode(F.split(F.get(F.col("_fields"), 1), FRIEND_SEP)).alias("_token"),
+    ).where(F.col("_token") != "")
+    return tokens.select(
+        "line_id",
+        parse_decimal_id("_user", "friend-list user id").alias("user_id"),
+        parse_decimal_id("_token", "friend list").alias("friend_id"),
+    )
+
+
 def rejected_friend_lines(lines: DataFrame) -> DataFrame:
     """Skipped lines as ``(line_id, file_name, field_count, line)``: those without exactly two tab fields."""
     fields = _with_fields(lines).withColumn("field_count", F.size("_fields"))
