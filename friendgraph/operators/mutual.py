@@ -72,7 +72,7 @@ def common_neighbour_rows(
         entries = split_join(entries, xdeg, "x", heavy)
         rate = F.least(F.lit(1.0), F.lit(float(sample_size)) / F.col("_deg"))
         # Same hash for every pair, so a user's sample is one consistent subset of its list.
-        unit = (F.xxhash64("common_id") & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+        unit = F.xxhash64("common_id").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
         entries = entries.where(unit < rate).select("x", "common_id", (F.lit(1.0) / rate).alias("weight"))
     expanded = split_join(entries, oriented, "x", heavy)
     probe = edges.select(F.col("user_id").alias("y"), F.col("friend_id").alias("common_id"))

@@ -9,6 +9,7 @@ same shape from plain text files.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ PAIR_REQUESTS = "pair_requests"
 
 # Bits of line_id left for the line's position inside its file.
 _POSITION_BITS = 40
+# A URI with an empty authority is written both as "scheme:///path" and "scheme:/path".
+_EMPTY_AUTHORITY = r"^([A-Za-z][A-Za-z0-9+.-]*):///"
+
+
+def _same_uri(path: str) -> str:
+    return re.sub(_EMPTY_AUTHORITY, r"\1:/", path)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -41,14 +48,14 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     listing is the one Spark makes for the scan; no line passes the driver.
     """
     text = spark.read.text(path)
-    files = sorted(text.inputFiles())
+    files = sorted(_same_uri(p) for p in text.inputFiles())
     file_index = spark.createDataFrame(
         [(p, i) for i, p in enumerate(files)],
         StructType([StructField("file_path", StringType()), StructField("file_index", LongType())]),
     )
     lines = text.select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_path"),
+        F.regexp_replace(F.col("_metadata.file_path"), _EMPTY_AUTHORITY, "$1:/").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_time"),
         F.monotonically_increasing_id().alias("_pos"),
     )

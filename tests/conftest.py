@@ -67,3 +67,11 @@ def spark_rows(df) -> list:
 
 def sql_rows(con, sql: str) -> list:
     return sorted((normalise(list(r)) for r in con.execute(sql).fetchall()), key=repr)
+
+
+def line_table(spark, lines, file_name="delivery-1.txt", first_id=0):
+    """A line table built by the test: one row per given line, ids in list order."""
+    rows = [(first_id + i, file_name, line) for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "line_id bigint, file_name string, line string").selectExpr(
+        "line_id", "file_name", "TIMESTAMP'2024-01-01 00:00:00' AS file_time", "line"
+    )
