@@ -40,11 +40,11 @@ def friend_tokens(lines: DataFrame) -> DataFrame:
     parse runs in generated code; no per-line array is built.
     """
     fields = _with_fields(lines).where(F.size("_fields") == 2)
-    tokens = fields.select(
-        "line_id",
-        F.get(F.col("_fields"), 0).alias("_user"),
-        F.explode(F.split(F.get(F.col("_fields"), 1), FRIEND_SEP)).alias("_token"),
-    ).where(F.col("_token") != "")
+    user = F.get(F.col("_fields"), 0)
+    # The user id is checked once per kept line, before the explode, so a bad id fails
+    # the job even on a line whose list is empty.
+    checked = F.when(parse_decimal_id(user, "friend-list user id").isNotNull(), F.split(F.get(F.col("_fields"), 1), FRIEND_SEP))
+    tokens = fields.select("line_id", user.alias("_user"), F.explode(checked).alias("_token")).where(F.col("_token") != "")
     return tokens.select(
         "line_id",
         parse_decimal_id("_user", "friend-list user id").alias("user_id"),

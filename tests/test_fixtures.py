@@ -121,9 +121,12 @@ def test_user_with_only_commas_has_no_pair_and_no_age(spark):
     assert all_mutual_counts(g).count() == 0
 
 
-def test_non_integer_id_fails_the_job(spark):
+@pytest.mark.parametrize("line", ["80\tabc", "x80\t,", "80\t1,2x"])
+def test_non_integer_id_fails_the_job(spark, line):
     with pytest.raises(PySparkException):
-        parse_friend_lines(line_table(spark, ["80\tabc"])).collect()
+        parse_friend_lines(line_table(spark, [line])).collect()
+    with pytest.raises(PySparkException):
+        FriendGraph(line_table(spark, [line])).edges.collect()
 
 
 def test_profile_field_rules(spark):
