@@ -15,14 +15,17 @@ from friendgraph.operators.adjacency import heavy_users, out_degrees, two_way_ed
 from friendgraph.operators.mutual import common_neighbour_rows, with_zero_counts
 
 
-def two_way_common_counts(links: DataFrame, sample_size: int | None = None) -> DataFrame:
+def two_way_common_counts(
+    links: DataFrame, sample_size: int | None = None, edges: DataFrame | None = None
+) -> DataFrame:
     """``(user_a, user_b, mutual_count double)`` for every two-way pair: common two-way friends.
 
     Exact without ``sample_size``; with it, an unbiased estimate whose work per
     pair is capped near ``sample_size`` (see ``common_neighbour_rows``).
+    ``edges`` may pass the two-way edge table already computed from ``links``.
     """
     pairs = two_way_pairs(links)
-    edges = two_way_edges(links)
+    edges = two_way_edges(links) if edges is None else edges
     degrees = out_degrees(edges)
     heavy = heavy_users(degrees)
     rows = common_neighbour_rows(pairs, edges, degrees, heavy, sample_size)
@@ -32,9 +35,9 @@ def two_way_common_counts(links: DataFrame, sample_size: int | None = None) -> D
     )
 
 
-def two_way_mutual_counts(links: DataFrame) -> DataFrame:
+def two_way_mutual_counts(links: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """``(user_a, user_b, mutual_count bigint)``: exact common two-way friends of every two-way pair."""
-    counts = two_way_common_counts(links)
+    counts = two_way_common_counts(links, edges=edges)
     return with_zero_counts(two_way_pairs(links), counts)
 
 

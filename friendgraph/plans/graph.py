@@ -92,7 +92,9 @@ MUTUAL_FRIEND_COUNTS_SQL = FRIEND_GRAPH_VIEWS + "\nSELECT user_a, user_b, mutual
 
 def most_connected_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every friendship whose mutual count equals the maximum, ties kept."""
-    return rows_at_max(all_mutual_counts(friend_graph(spark, tables_dir)), "mutual_count")
+    g = friend_graph(spark, tables_dir)
+    # The counts feed both the maximum and the filter, so they are computed once.
+    return rows_at_max(g.keep(all_mutual_counts(g), "pair-counts"), "mutual_count")
 
 
 MOST_CONNECTED_PAIRS_SQL = FRIEND_GRAPH_VIEWS + """

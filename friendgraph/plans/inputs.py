@@ -3,7 +3,7 @@
 ``FriendGraph`` holds the lazy DataFrames every job shares (parsed lines,
 merged edges, degrees, heavy users, pair links, profiles) so that one job's
 plan reuses one definition of each; Spark then reuses identical exchanges.
-The merged edge table is written once the first time a plan needs it, and the
+The merged edge table is written or cached the first time a plan needs it, and the
 bounded heavy-user table is fetched; nothing else runs a Spark action.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from friendgraph.operators import adjacency as adj
 from friendgraph.operators import profiles as prof
 from friendgraph.operators.skew import HeavyKeys
-from friendgraph.session import materialize
+from friendgraph.session import is_large, materialize
 from friendgraph.sources.friend_lines import friend_tokens, parse_friend_lines
 from friendgraph.sources.pair_counts import parse_saved_pair_counts
 from friendgraph.sources.profile_lines import parse_profile_lines
@@ -25,10 +25,26 @@ from friendgraph.sources.tables import FRIEND_LINES, PAIR_REQUESTS, PROFILE_LINE
 
 
 class FriendGraph:
-    """Lazy views of the merged friend graph built from friend-list lines."""
+    """Lazy views of the merged friend graph built from friend-list lines.
+
+    A large input has its merged edge table written once as Parquet in the
+    shared work folder. A small one (below ``friendgraph.edges.materializeBytes``)
+    is spread over all cores when it arrives in fewer splits and its edge
+    table is kept in Spark's cache, which holds one copy per identical plan.
+    """
 
     def __init__(self, friend_lines: DataFrame):
         self.lines = friend_lines
+        self.large = is_large(friend_lines)
+
+    @cached_property
+    def _token_source(self) -> DataFrame:
+        if self.large:
+            return self.lines
+        cores = self.lines.sparkSession.sparkContext.defaultParallelism
+        if self.lines.rdd.getNumPartitions() >= cores:
+            return self.lines
+        return self.lines.repartition(cores)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -36,12 +52,16 @@ class FriendGraph:
 
     @cached_property
     def entry_bag(self) -> DataFrame:
-        return friend_tokens(self.lines).select("user_id", "friend_id")
+        return friend_tokens(self._token_source).select("user_id", "friend_id")
 
     @cached_property
     def edges(self) -> DataFrame:
-        """Merged entries, parsed and de-duplicated once and written: every pass reads two longs per row."""
-        return materialize(adj.merged_edges(self.entry_bag), "merged-edges")
+        """Merged entries, parsed and de-duplicated once: written for large inputs, cached for small ones."""
+        return self.keep(adj.merged_edges(self.entry_bag), "merged-edges")
+
+    def keep(self, df: DataFrame, label: str) -> DataFrame:
+        """Compute ``df`` once for the plans that reuse it: written for large inputs, cached for small ones."""
+        return materialize(df, label) if self.large else df.persist()
 
     @cached_property
     def adjacency(self) -> DataFrame:
@@ -63,7 +83,11 @@ class FriendGraph:
 
     @cached_property
     def links(self) -> DataFrame:
-        return adj.pair_links(self.edges)
+        return self.keep(adj.pair_links(self.edges), "pair-links")
+
+    @cached_property
+    def two_way_edges(self) -> DataFrame:
+        return self.keep(adj.two_way_edges(self.links), "two-way-edges")
 
 
 class Profiles:

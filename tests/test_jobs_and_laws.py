@@ -73,6 +73,20 @@ def test_salted_joins_give_the_same_answers(spark):
         spark.conf.unset(ROWS_PER_SPLIT_CONF)
 
 
+def test_written_edge_table_gives_the_same_answers(spark):
+    from friendgraph.session import MATERIALIZE_BYTES_CONF
+
+    folder = tables_dir("odd")
+    lazy = spark_rows(graph.mutual_friend_counts(spark, folder))
+    spark.conf.set(MATERIALIZE_BYTES_CONF, "0")
+    try:
+        g = friend_graph(spark, folder)
+        assert "merged-edges" in g.edges._jdf.queryExecution().executedPlan().toString()
+        assert spark_rows(graph.mutual_friend_counts(spark, folder)) == lazy
+    finally:
+        spark.conf.unset(MATERIALIZE_BYTES_CONF)
+
+
 def random_symmetric_graph(seed: int, users: int, edges: int) -> list[str]:
     rng = random.Random(seed)
     adj = {u: set() for u in range(users)}
