@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.operators.skew import HEAVY_KEYS, HeavyKeys, top_keys
+from friendgraph.operators.skew import HEAVY_KEYS, HeavyKeys, split_join, top_keys
 
 
 def friend_edges(parsed: DataFrame) -> DataFrame:
@@ -83,15 +83,17 @@ def two_way_edges(links: DataFrame) -> DataFrame:
     )
 
 
-def pair_friend_lists(links: DataFrame, adjacency: DataFrame) -> DataFrame:
+def pair_friend_lists(links: DataFrame, adjacency: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """Each pair with ``friends_a`` (if a lists b) and ``friends_b`` (if b lists a, b != a).
 
     The output itself repeats every list once per friendship, so its size is the
     sum of squared degrees; use :mod:`friendgraph.operators.mutual` to intersect.
+    A heavy user's pairs are spread over several tasks, each with a copy of its list.
     """
     lists_a = adjacency.select(F.col("user_id").alias("user_a"), F.col("friends").alias("_fa"))
     lists_b = adjacency.select(F.col("user_id").alias("user_b"), F.col("friends").alias("_fb"))
-    joined = links.join(lists_a, "user_a", "left").join(lists_b, "user_b", "left")
+    with_a = split_join(links, lists_a, "user_a", heavy, "left")
+    joined = split_join(with_a, lists_b, "user_b", heavy, "left")
     return joined.select(
         "user_a",
         "user_b",
