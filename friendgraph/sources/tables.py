@@ -9,11 +9,10 @@ same shape from plain text files.
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.window import Window
 
 FRIEND_LINES = "friend_lines"
 PROFILE_LINES = "profile_lines"
@@ -26,10 +25,6 @@ _POSITION_BITS = 40
 _EMPTY_AUTHORITY = r"^([A-Za-z][A-Za-z0-9+.-]*):///"
 
 
-def _same_uri(path: str) -> str:
-    return re.sub(_EMPTY_AUTHORITY, r"\1:/", path)
-
-
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -43,26 +38,32 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Read text files under ``path`` as a line table ``(line_id, file_name, file_time, line)``.
 
-    Files are numbered by path, so every line of a later path gets a larger
-    ``line_id``; inside a file, lines are numbered in split order. The file
-    listing is the one Spark makes for the scan; no line passes the driver.
+    Lines are numbered in read order: by file path, then by position in the
+    file. Each input split is read by one task, in which positions increase
+    line by line, so a small table of splits (rows and first position of
+    each) gives every split its offset within its file. ``line_id`` is
+    ``(file rank << 40) + line number in the file``. The text is scanned twice
+    (once for the split table); store large inputs once as a line table.
     """
-    text = spark.read.text(path)
-    files = sorted(_same_uri(p) for p in text.inputFiles())
-    file_index = spark.createDataFrame(
-        [(p, i) for i, p in enumerate(files)],
-        StructType([StructField("file_path", StringType()), StructField("file_index", LongType())]),
-    )
-    lines = text.select(
+    lines = spark.read.text(path).select(
         F.col("value").alias("line"),
-        F.regexp_replace(F.col("_metadata.file_path"), _EMPTY_AUTHORITY, "$1:/").alias("file_path"),
+        F.regexp_replace(F.col("_metadata.file_path"), _EMPTY_AUTHORITY, "$1:/").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("file_time"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    # The file list is the scan's own listing: one row per file, broadcast by size.
-    return lines.join(F.broadcast(file_index), "file_path").select(
-        (F.shiftleft(F.col("file_index"), _POSITION_BITS) + (F.col("_pos") % F.lit(1 << _POSITION_BITS))).alias("line_id"),
-        F.col("file_path").alias("file_name"),
-        "file_time",
-        "line",
+    splits = lines.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
+    )
+    # One row per input split: numbering the splits is the only ordered step.
+    in_file = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name",
+        "_block",
+        "_first",
+        F.coalesce(F.sum("_rows").over(in_file), F.lit(0)).alias("_offset"),
+        (F.dense_rank().over(Window.orderBy("file_name")) - 1).cast("long").alias("_file_rank"),
     )
+    numbered = lines.join(offsets, ["file_name", "_block"])
+    line_id = F.shiftleft(F.col("_file_rank"), _POSITION_BITS) + F.col("_offset") + (F.col("_pos") - F.col("_first"))
+    return numbered.select(line_id.alias("line_id"), "file_name", "file_time", "line")

@@ -171,3 +171,20 @@ def test_scan_reads_only_the_line_column(spark):
     text = friend_graph(spark, tables_dir("sf0.001")).entry_bag._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<line:string>" in text or "struct<line:string>" in text
     assert plan.count() > 0
+
+
+def test_text_files_are_numbered_in_read_order(spark, scratch):
+    first = os.path.join(scratch, "in", "a.txt")
+    second = os.path.join(scratch, "in", "b.txt")
+    os.makedirs(os.path.dirname(first))
+    with open(first, "w") as fh:
+        fh.write("".join(f"{i}\t{i + 1}\n" for i in range(500)))
+    with open(second, "w") as fh:
+        fh.write("7\t8\n9\t10\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = read_line_files(spark, os.path.join(scratch, "in")).orderBy("line_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.line for r in rows] == [f"{i}\t{i + 1}" for i in range(500)] + ["7\t8", "9\t10"]
+    assert len({r.line_id for r in rows}) == len(rows)
