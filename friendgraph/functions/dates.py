@@ -51,7 +51,7 @@ def ymd_number(date: Column | str) -> Column:
 
 
 def as_of_column(as_of: dt.date | str | None) -> Column:
-    """The reference date as a column: a fixed date, or the run date when None."""
+    """The date ages are computed at, as a column: a fixed date, or the run date when None."""
     if as_of is None:
         return F.current_date()
     if isinstance(as_of, str):

@@ -1,6 +1,6 @@
-"""Field splitting and id parsing with the source jobs' text rules.
+"""Field splitting and id parsing with Java's text rules.
 
-The source jobs split lines with Java's ``String.split``, which drops trailing
+Lines are split the way Java's ``String.split`` splits them: it drops trailing
 empty fields but keeps leading and inner ones, and treats an empty line as one
 empty field. Spark's ``split`` keeps trailing empty fields, so the trailing
 separators are stripped first. Everything here is a JVM-side expression.

@@ -1,4 +1,4 @@
-"""Reference SQL views (DuckDB dialect) over the raw line tables.
+"""Shared SQL views (DuckDB dialect) over the raw line tables.
 
 Each query module states its result as SQL built on these views, as an
 independent check of the Spark plan: the SQL intersects whole friend lists

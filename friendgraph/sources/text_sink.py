@@ -1,7 +1,7 @@
 """Writing ``key<TAB>value`` result lines.
 
 Results are written as plain text, one line per row, ordered by the key *as
-text* (``10`` before ``9``), like the source jobs' output. Writing into an
+text* (``10`` before ``9``). Writing into an
 existing folder is refused.
 """
 
