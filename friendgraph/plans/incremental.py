@@ -109,11 +109,16 @@ def upsert_latest_profiles(spark: SparkSession, store: str, delivery: DataFrame,
     return table.commit(merge_profile_delivery(table.current(), parse_profile_lines(delivery)))
 
 
-def changed_users(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``user_id`` of users whose stored list differs between two adjacency snapshots."""
-    b = before.select("user_id", F.col("friends").alias("_before"))
-    joined = after.join(b, "user_id", "left")
-    return joined.where(F.col("_before").isNull() | (F.col("friends") != F.col("_before"))).select("user_id")
+def users_gaining_entries(before: DataFrame, delivery: DataFrame) -> DataFrame:
+    """``user_id`` of users whose stored list gains an id from ``delivery`` (lists only grow).
+
+    Only the delivery's users are looked up in the stored table, so the work
+    follows the delivery, not the table.
+    """
+    new_edges = adj.merged_edges(friend_tokens(delivery))
+    touched = new_edges.select("user_id").distinct()
+    stored = before.join(touched, "user_id", "left_semi").select("user_id", F.explode("friends").alias("friend_id"))
+    return new_edges.join(stored, ["user_id", "friend_id"], "left_anti").select("user_id").distinct()
 
 
 def recount_pairs_of(adjacency: DataFrame, users: DataFrame, counts: DataFrame) -> DataFrame:
@@ -128,9 +133,12 @@ def recount_pairs_of(adjacency: DataFrame, users: DataFrame, counts: DataFrame)
         edges.join(touched.select(F.col("user_id").alias("friend_id")), "friend_id", "left_semi")
     )
     links = adj.pair_links(near.distinct())
+    # Only the lists of the affected pairs' users are expanded or probed.
+    ends = links.select(F.col("user_a").alias("user_id")).unionByName(links.select(F.col("user_b").alias("user_id")))
+    pair_edges = edges.join(ends.distinct(), "user_id", "left_semi")
     degrees = adjacency.select("user_id", F.col("friend_count").alias("degree"))
     heavy = adj.heavy_users(degrees)
-    rows = common_neighbour_rows(adj.two_way_pairs(links), edges, degrees, heavy)
+    rows = common_neighbour_rows(adj.two_way_pairs(links), pair_edges, degrees, heavy)
     fresh = with_zero_counts(adj.friend_pairs(links), mutual_counts(rows))
     kept = counts.join(fresh.select("user_a", "user_b"), ["user_a", "user_b"], "left_anti")
     return kept.unionByName(fresh)
@@ -140,9 +148,9 @@ def refresh_mutual_friend_counts(spark: SparkSession, store: str, delivery: Data
     """Apply one friend-list delivery and bring the stored pair counts up to date; returns the counts."""
     adjacency_table = SnapshotTable(spark, f"{store}/adjacency", ADJACENCY_SCHEMA)
     counts_table = SnapshotTable(spark, f"{store}/counts", COUNTS_SCHEMA)
-    before = adjacency_table.current()
+    gaining = users_gaining_entries(adjacency_table.current(), delivery)
     after = upsert_merged_adjacency(spark, store, delivery, delivery_id)
-    return counts_table.commit(recount_pairs_of(after, changed_users(before, after), counts_table.current()))
+    return counts_table.commit(recount_pairs_of(after, gaining, counts_table.current()))
 
 
 def recompute_oldest_ages(
