@@ -98,8 +98,15 @@ def upsert_merged_adjacency(spark: SparkSession, store: str, delivery: DataFrame
 
 
 def merge_profile_delivery(current: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Stored profiles where a delivered kept line replaces a stored one only with a greater line_id."""
-    return prof.latest_profiles(current.unionByName(parsed.select("line_id", "user_id", "name", "dob_text")))
+    """Stored profiles where a delivered kept line replaces a stored one only with a greater line_id.
+
+    Users the delivery does not mention pass unchanged; only the others are re-decided.
+    """
+    delivered = parsed.select("line_id", "user_id", "name", "dob_text")
+    touched = delivered.select("user_id").distinct()
+    untouched = current.join(touched, "user_id", "left_anti")
+    candidates = current.join(touched, "user_id", "left_semi").unionByName(delivered)
+    return untouched.unionByName(prof.latest_profiles(candidates))
 
 
 def upsert_latest_profiles(spark: SparkSession, store: str, delivery: DataFrame, delivery_id: int) -> DataFrame:

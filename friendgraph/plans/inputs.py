@@ -69,7 +69,7 @@ class FriendGraph:
 
     @cached_property
     def degrees(self) -> DataFrame:
-        return adj.out_degrees(self.edges)
+        return self.keep(adj.out_degrees(self.edges), "degrees")
 
     @cached_property
     def heavy(self) -> HeavyKeys:
