@@ -18,10 +18,12 @@ over several tasks and its few pairs copied to each (see
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.operators.skew import HeavyKeys, split_join
+from friendgraph.operators.skew import MAX_SPLITS, HeavyKeys, rows_per_split, salted_join, split_join
 
 
 def orient_pairs(pairs: DataFrame, degrees: DataFrame, heavy: HeavyKeys) -> DataFrame:
@@ -51,6 +53,7 @@ def common_neighbour_rows(
     degrees: DataFrame,
     heavy: HeavyKeys,
     sample_size: int | None = None,
+    heavy_listed: HeavyKeys | None = None,
 ) -> DataFrame:
     """``(user_a, user_b, common_id, weight)``: one row per id listed by both users of a pair.
 
@@ -62,6 +65,11 @@ def common_neighbour_rows(
     about that many entries before probing, and each kept row carries weight
     ``1/rate``; summing weights then estimates the count without bias. Lists
     no longer than ``sample_size`` are not sampled, so their counts stay exact.
+
+    ``heavy_listed`` (the most-listed ids and their in-degrees) lets the probe
+    split its hot keys: a probe key ``(y, c)`` receives at most
+    ``min(degree(y), in-degree(c))`` rows, so only heavy ``y`` with heavy ``c``
+    can be hot, and those keys are salted.
     """
     oriented = orient_pairs(pairs, degrees, heavy)
     entries = edges.select(F.col("user_id").alias("x"), F.col("friend_id").alias("common_id"))
@@ -76,7 +84,22 @@ def common_neighbour_rows(
         entries = entries.where(unit < rate).select("x", "common_id", (F.lit(1.0) / rate).alias("weight"))
     expanded = split_join(entries, oriented, "x", heavy)
     probe = edges.select(F.col("user_id").alias("y"), F.col("friend_id").alias("common_id"))
-    return expanded.join(probe, ["y", "common_id"], "left_semi").select("user_a", "user_b", "common_id", "weight")
+    hot = hot_probe_keys(heavy, heavy_listed, rows_per_split(edges)) if heavy_listed is not None else []
+    kept = salted_join(expanded, probe, ["y", "common_id"], hot, "left_semi", spread=["user_a", "user_b"])
+    return kept.select("user_a", "user_b", "common_id", "weight")
+
+
+def hot_probe_keys(heavy: HeavyKeys, heavy_listed: HeavyKeys, per_split: int) -> list[tuple]:
+    """``((y, c), splits)`` for probe keys whose row bound ``min(degree(y), in-degree(c))`` exceeds ``per_split``."""
+    out = []
+    for y, degree in heavy.weights.items():
+        if degree <= per_split:
+            continue
+        for c, listed in heavy_listed.weights.items():
+            bound = min(degree, listed)
+            if bound > per_split:
+                out.append(((y, c), min(MAX_SPLITS, math.ceil(bound / per_split))))
+    return out
 
 
 def mutual_lists(common_rows: DataFrame) -> DataFrame:

@@ -86,17 +86,34 @@ def split_join(
     row of ``small`` exactly once, as in an unsplit join.
     """
     splits = heavy.splits(rows_per_split(big))
+    return salted_join(big, small, [key], [(k, n) for k, n in splits.items()], how, spread)
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    splits: list[tuple],
+    how: str = "inner",
+    spread: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join on ``keys`` where each listed key value ``(*key, n)`` is spread over ``n`` tasks.
+
+    ``splits`` is a short list fetched from bounded heavy-key tables; with no
+    entry the join is planned as an ordinary one. ``how`` is ``inner``, ``left``
+    or ``left_semi``.
+    """
+    keys = list(keys)
     if not splits:
-        return big.join(small, key, how)
-    table = F.broadcast(
-        big.sparkSession.createDataFrame(list(splits.items()), f"{key} bigint, _splits int")
-    )
-    spread_cols = list(spread) if spread else [c for c in big.columns if c != key]
+        return big.join(small, keys, how)
+    schema = ", ".join(f"{k} bigint" for k in keys) + ", _splits int"
+    table = F.broadcast(big.sparkSession.createDataFrame([(*k, n) if isinstance(k, tuple) else (k, n) for k, n in splits], schema))
+    spread_cols = list(spread) if spread else [c for c in big.columns if c not in keys]
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_cols]), F.col("_splits")).cast("int")
-    big_salted = big.join(table, key, "left").select(*big.columns, F.coalesce(bucket, F.lit(0)).alias("_salt"))
+    big_salted = big.join(table, keys, "left").select(*big.columns, F.coalesce(bucket, F.lit(0)).alias("_salt"))
     copies = F.when(F.col("_splits").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_splits") - 1))
-    small_salted = small.join(table, key, "left").select(*small.columns, F.explode(copies).alias("_salt"))
-    return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
+    small_salted = small.join(table, keys, "left").select(*small.columns, F.explode(copies).alias("_salt"))
+    return big_salted.join(small_salted, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(big: DataFrame, dim: DataFrame, key: str, heavy: HeavyKeys | None = None) -> DataFrame:

@@ -28,7 +28,8 @@ def two_way_common_counts(
     edges = two_way_edges(links) if edges is None else edges
     degrees = out_degrees(edges)
     heavy = heavy_users(degrees)
-    rows = common_neighbour_rows(pairs, edges, degrees, heavy, sample_size)
+    # The two-way graph is symmetric: in-degrees equal degrees, so one heavy table serves both roles.
+    rows = common_neighbour_rows(pairs, edges, degrees, heavy, sample_size, heavy_listed=heavy)
     counts = rows.groupBy("user_a", "user_b").agg(F.sum("weight").alias("mutual_count"))
     return pairs.join(counts, ["user_a", "user_b"], "left").select(
         "user_a", "user_b", F.coalesce(F.col("mutual_count"), F.lit(0.0)).alias("mutual_count")

@@ -13,7 +13,7 @@ from friendgraph.operators import approx as ap
 from friendgraph.operators import render
 from friendgraph.operators import triangles as tri
 from friendgraph.operators.skew import ROWS_PER_SPLIT_CONF
-from friendgraph.plans import graph, jobs, people, requests
+from friendgraph.plans import graph, jobs, people, requests, triangles
 from friendgraph.plans.graph import all_mutual_counts, all_mutual_lists
 from friendgraph.plans.inputs import FriendGraph, friend_graph
 from friendgraph.sources.pair_counts import parse_saved_pair_counts
@@ -61,14 +61,16 @@ def test_exported_adjacency_reads_back_unchanged(spark, scratch):
 
 def test_salted_joins_give_the_same_answers(spark):
     folder = tables_dir("sf0.01")
+    others = [people.mutual_friend_details_for_requests, requests.pair_request_answers, triangles.total_triangles]
     plain = spark_rows(graph.mutual_friends_all_pairs(spark, folder))
-    plain_details = spark_rows(people.mutual_friend_details_for_requests(spark, folder))
+    plain_others = [spark_rows(q(spark, folder)) for q in others]
     spark.conf.set(ROWS_PER_SPLIT_CONF, "40")
     try:
         salted_df = graph.mutual_friends_all_pairs(spark, folder)
-        assert "_salt" in salted_df._jdf.queryExecution().optimizedPlan().toString()
+        plan = salted_df._jdf.queryExecution().optimizedPlan().toString()
+        assert "_salt" in plan
         assert spark_rows(salted_df) == plain
-        assert spark_rows(people.mutual_friend_details_for_requests(spark, folder)) == plain_details
+        assert [spark_rows(q(spark, folder)) for q in others] == plain_others
     finally:
         spark.conf.unset(ROWS_PER_SPLIT_CONF)
 
@@ -188,3 +190,12 @@ def test_text_files_are_numbered_in_read_order(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r.line for r in rows] == [f"{i}\t{i + 1}" for i in range(500)] + ["7\t8", "9\t10"]
     assert len({r.line_id for r in rows}) == len(rows)
+
+
+def test_only_heavy_users_with_heavily_listed_ids_make_hot_probe_keys():
+    from friendgraph.operators.mutual import hot_probe_keys
+    from friendgraph.operators.skew import HeavyKeys
+
+    users = HeavyKeys({1: 100, 2: 10})
+    listed = HeavyKeys({5: 90, 6: 20})
+    assert hot_probe_keys(users, listed, 30) == [((1, 5), 3)]
