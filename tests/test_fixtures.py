@@ -184,6 +184,26 @@ def test_swapping_request_order_changes_nothing(spark):
     assert reasons == {3: "missing_user"}
 
 
+def test_a_pair_asked_very_often_is_answered_every_time(spark):
+    from friendgraph.operators.skew import ROWS_PER_SPLIT_CONF
+
+    g = FriendGraph(line_table(spark, CLEAN_FRIENDS))
+    rows = [(i, 0, 1) for i in range(50)] + [(50, 1, 4), (51, 2, None)]
+    requests = spark.createDataFrame(rows, "request_id bigint, user_a bigint, user_b bigint")
+    spark.conf.set(ROWS_PER_SPLIT_CONF, "8")
+    try:
+        links = rq.requested_links(rq.requested_pairs(requests), g.edges)
+        counts = rq.requested_mutual_counts(links, g.edges, g.degrees, g.heavy)
+        answers = rq.pair_request_answers(requests, links, counts)
+        assert "_salt" in answers._jdf.queryExecution().optimizedPlan().toString()
+        got = {r.request_id: (r.is_friend, r.mutual_count) for r in answers.collect()}
+        reasons = {r.request_id: r.reason for r in rq.unanswerable_requests(requests, links).collect()}
+    finally:
+        spark.conf.unset(ROWS_PER_SPLIT_CONF)
+    assert got == {**{i: (True, 2) for i in range(50)}, 50: (False, None), 51: (None, None)}
+    assert reasons == {50: "not_friends", 51: "missing_user"}
+
+
 def test_text_layouts(spark):
     from friendgraph.operators import render
 
