@@ -19,6 +19,7 @@ over several tasks and its few pairs copied to each (see
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def common_neighbour_rows(
     degrees: DataFrame,
     heavy: HeavyKeys,
     sample_size: int | None = None,
-    heavy_listed: HeavyKeys | None = None,
+    heavy_listed: HeavyKeys | Callable[[], HeavyKeys] | None = None,
 ) -> DataFrame:
     """``(user_a, user_b, common_id, weight)``: one row per id listed by both users of a pair.
 
@@ -69,7 +70,8 @@ def common_neighbour_rows(
     ``heavy_listed`` (the most-listed ids and their in-degrees) lets the probe
     split its hot keys: a probe key ``(y, c)`` receives at most
     ``min(degree(y), in-degree(c))`` rows, so only heavy ``y`` with heavy ``c``
-    can be hot, and those keys are salted.
+    can be hot, and those keys are salted. It may be given as a function, called
+    only when some user's degree is large enough for a probe key to be hot.
     """
     oriented = orient_pairs(pairs, degrees, heavy)
     entries = edges.select(F.col("user_id").alias("x"), F.col("friend_id").alias("common_id"))
@@ -89,8 +91,14 @@ def common_neighbour_rows(
     return kept.select("user_a", "user_b", "common_id", "weight")
 
 
-def hot_probe_keys(heavy: HeavyKeys, heavy_listed: HeavyKeys, per_split: int) -> list[tuple]:
+def hot_probe_keys(
+    heavy: HeavyKeys, heavy_listed: HeavyKeys | Callable[[], HeavyKeys], per_split: int
+) -> list[tuple]:
     """``((y, c), splits)`` for probe keys whose row bound ``min(degree(y), in-degree(c))`` exceeds ``per_split``."""
+    if all(degree <= per_split for degree in heavy.weights.values()):
+        return []
+    if callable(heavy_listed):
+        heavy_listed = heavy_listed()
     out = []
     for y, degree in heavy.weights.items():
         if degree <= per_split:

@@ -27,13 +27,13 @@ from friendgraph.plans.sql_views import FRIEND_GRAPH_VIEWS
 
 def all_mutual_lists(g: FriendGraph) -> DataFrame:
     """Mutual friends of every friend pair (empty unless two-way)."""
-    rows = common_neighbour_rows(adj.two_way_pairs(g.links), g.edges, g.degrees, g.heavy, heavy_listed=g.heavy_listed)
+    rows = common_neighbour_rows(adj.two_way_pairs(g.links), g.edges, g.degrees, g.heavy, heavy_listed=lambda: g.heavy_listed)
     return with_empty_lists(adj.friend_pairs(g.links), mutual_lists(rows))
 
 
 def all_mutual_counts(g: FriendGraph) -> DataFrame:
     """Mutual-friend count of every friend pair, zeros included."""
-    rows = common_neighbour_rows(adj.two_way_pairs(g.links), g.edges, g.degrees, g.heavy, heavy_listed=g.heavy_listed)
+    rows = common_neighbour_rows(adj.two_way_pairs(g.links), g.edges, g.degrees, g.heavy, heavy_listed=lambda: g.heavy_listed)
     return with_zero_counts(adj.friend_pairs(g.links), mutual_counts(rows))
 
 
@@ -194,7 +194,7 @@ def ranked_friends(g: FriendGraph, user: DataFrame) -> DataFrame:
         F.greatest("user_id", "friend_id").alias("user_b"),
     )
     pairs = keyed.select("user_a", "user_b")
-    lists = requested_mutual_lists(requested_links(pairs, g.edges), g.edges, g.degrees, g.heavy, g.heavy_listed)
+    lists = requested_mutual_lists(requested_links(pairs, g.edges), g.edges, g.degrees, g.heavy, lambda: g.heavy_listed)
     named = keyed.join(lists, ["user_a", "user_b"]).select(
         "friend_id",
         "mutual_friends",

@@ -30,7 +30,7 @@ def write_mutual_friends_of_requests(friend_lines: DataFrame, requests: DataFram
     """``low,high<TAB>f1,f2`` for every requested pair whose users are friends."""
     g = FriendGraph(friend_lines)
     links = rq.requested_links(rq.requested_pairs(requests), g.edges)
-    write_lines(render.mutual_friends_text(rq.requested_mutual_lists(links, g.edges, g.degrees, g.heavy, g.heavy_listed)), out)
+    write_lines(render.mutual_friends_text(rq.requested_mutual_lists(links, g.edges, g.degrees, g.heavy, lambda: g.heavy_listed)), out)
 
 
 def write_mutual_friend_counts(friend_lines: DataFrame, counts_out: str) -> None:

@@ -17,7 +17,7 @@ def mutual_friends_of_requested_pairs(spark: SparkSession, tables_dir: str) -> D
     """Mutual friends of each requested pair whose users are friends, empty lists kept."""
     g = friend_graph(spark, tables_dir)
     links = rq.requested_links(rq.requested_pairs(pair_requests(spark, tables_dir)), g.edges)
-    return rq.requested_mutual_lists(links, g.edges, g.degrees, g.heavy, g.heavy_listed)
+    return rq.requested_mutual_lists(links, g.edges, g.degrees, g.heavy, lambda: g.heavy_listed)
 
 
 MUTUAL_FRIENDS_OF_REQUESTED_PAIRS_SQL = (
@@ -30,7 +30,7 @@ def pair_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = friend_graph(spark, tables_dir)
     requests = pair_requests(spark, tables_dir)
     links = rq.requested_links(rq.requested_pairs(requests), g.edges)
-    counts = rq.requested_mutual_counts(links, g.edges, g.degrees, g.heavy, g.heavy_listed)
+    counts = rq.requested_mutual_counts(links, g.edges, g.degrees, g.heavy, lambda: g.heavy_listed)
     return rq.pair_request_answers(requests, links, counts)
 
 
