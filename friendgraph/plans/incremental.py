@@ -145,7 +145,9 @@ def recount_pairs_of(adjacency: DataFrame, users: DataFrame, counts: DataFrame)
     pair_edges = edges.join(ends.distinct(), "user_id", "left_semi")
     degrees = adjacency.select("user_id", F.col("friend_count").alias("degree"))
     heavy = adj.heavy_users(degrees)
-    rows = common_neighbour_rows(adj.two_way_pairs(links), pair_edges, degrees, heavy)
+    rows = common_neighbour_rows(
+        adj.two_way_pairs(links), pair_edges, degrees, heavy, heavy_listed=lambda: prof.heavy_friends(edges)
+    )
     fresh = with_zero_counts(adj.friend_pairs(links), mutual_counts(rows))
     kept = counts.join(fresh.select("user_a", "user_b"), ["user_a", "user_b"], "left_anti")
     return kept.unionByName(fresh)
