@@ -2,9 +2,10 @@
 
 ``FriendGraph`` holds the lazy DataFrames every job shares (parsed lines,
 merged edges, degrees, heavy users, pair links, profiles) so that one job's
-plan reuses one definition of each; Spark then reuses identical exchanges.
-The merged edge table is written or cached the first time a plan needs it, and the
-bounded heavy-user table is fetched; nothing else runs a Spark action.
+plan reuses one definition of each. Intermediates that several steps reuse
+(merged edges, degrees, pair links, two-way edges) are written once for large
+inputs or cached for small ones, the first time a plan needs them, and the
+bounded heavy-key tables are fetched; nothing else runs a Spark action.
 """
 
 from __future__ import annotations
