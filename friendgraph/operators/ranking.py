@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from friendgraph.operators.skew import HeavyKeys, split_join
+from friendgraph.operators.skew import HeavyKeys, split_join, top_keys
 
 
 def rows_at_max(df: DataFrame, value: str) -> DataFrame:
@@ -40,4 +40,7 @@ def rank_descending(df: DataFrame, value: str) -> DataFrame:
     # One row per distinct value: the running sum over this small histogram is the only ordered step.
     running = Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(value, (F.coalesce(F.sum("_n").over(running), F.lit(0)) + 1).cast("int").alias("rank"))
-    return df.join(ranks, value)
+    # Many rows can share one value (most friends share 0 mutual friends): the histogram
+    # gives each value's row count, so the heaviest values are salted in the join back.
+    heavy = HeavyKeys.of(top_keys(hist, value, "_n"))
+    return split_join(df, ranks, value, heavy)

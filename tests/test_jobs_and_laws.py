@@ -61,7 +61,12 @@ def test_exported_adjacency_reads_back_unchanged(spark, scratch):
 
 def test_salted_joins_give_the_same_answers(spark):
     folder = tables_dir("sf0.01")
-    others = [people.mutual_friend_details_for_requests, requests.pair_request_answers, triangles.total_triangles]
+    others = [
+        people.mutual_friend_details_for_requests,
+        requests.pair_request_answers,
+        triangles.total_triangles,
+        graph.friends_ranked_for_user,
+    ]
     plain = spark_rows(graph.mutual_friends_all_pairs(spark, folder))
     plain_others = [spark_rows(q(spark, folder)) for q in others]
     spark.conf.set(ROWS_PER_SPLIT_CONF, "40")
