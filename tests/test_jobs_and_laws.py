@@ -204,3 +204,16 @@ def test_only_heavy_users_with_heavily_listed_ids_make_hot_probe_keys():
     users = HeavyKeys({1: 100, 2: 10})
     listed = HeavyKeys({5: 90, 6: 20})
     assert hot_probe_keys(users, listed, 30) == [((1, 5), 3)]
+
+
+def test_large_inputs_are_parsed_once(spark):
+    from friendgraph.session import MATERIALIZE_BYTES_CONF
+
+    spark.conf.set(MATERIALIZE_BYTES_CONF, "0")
+    try:
+        df = graph.mutual_friend_counts(spark, tables_dir("sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(MATERIALIZE_BYTES_CONF)
+    assert "friend_lines.parquet" not in plan
+    assert "merged-edges" in plan and "pair-links" in plan
