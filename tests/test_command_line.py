@@ -54,3 +54,17 @@ def test_four_jobs_from_text(spark, scratch, inputs):
     assert lines_of(spark, out("q4")) == ["0\t81", "1\t71", "10\t81", "2\t71", "3\t71", "4\t71"]
     with pytest.raises(PySparkException):
         main(["oldest-friend-age", friends, profiles, out("q4")], spark)
+
+
+def test_text_readers_and_pair_selection(spark, inputs):
+    from friendgraph.operators.requests import select_pairs
+    from friendgraph.plans.graph import all_mutual_lists
+    from friendgraph.plans.inputs import FriendGraph
+    from friendgraph.sources import read_friend_list_files, read_line_files, read_profile_files
+
+    friends, profiles = inputs
+    assert sorted(r.user_id for r in read_friend_list_files(spark, friends).collect()) == [0, 1, 2, 3, 4, 10]
+    assert sorted(r.name for r in read_profile_files(spark, profiles).collect())[:2] == ["Ann", "Bob"]
+    lists = all_mutual_lists(FriendGraph(read_line_files(spark, friends)))
+    kept = {(r.user_a, r.user_b): list(r.mutual_friends) for r in select_pairs(lists, [(1, 0), (4, 0), (1, 4)]).collect()}
+    assert kept == {(0, 1): [2, 3], (0, 4): []}
