@@ -76,3 +76,12 @@ def test_mutual_friends_match_brute_force(spark, seed):
     }
     tw = {(r.user_a, r.user_b): r.mutual_count for r in tri.two_way_mutual_counts(g.links).collect()}
     assert tw == tw_expected
+
+
+def test_line_order_and_partitioning_change_nothing(spark):
+    lines = dirty_lines(7)
+    base = FriendGraph(line_table(spark, lines))
+    expected = sorted(tuple(r) for r in all_mutual_counts(base).collect())
+    reordered = line_table(spark, list(reversed(lines))).repartition(5, "line_id")
+    got = sorted(tuple(r) for r in all_mutual_counts(FriendGraph(reordered)).collect())
+    assert got == expected
