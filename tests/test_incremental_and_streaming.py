@@ -95,3 +95,14 @@ def test_oldest_friend_age_stream_counts_profiles_that_arrive_late(spark, scratc
     p = Profiles(line_table(spark, PROFILE_LINES))
     expected = prof.oldest_friend_age(prof.friend_ages(g.edges, p.ages(AS_OF)))
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_a_snapshot_whose_write_never_committed_is_ignored(spark, scratch):
+    table = inc.SnapshotTable(spark, os.path.join(scratch, "table"), inc.COUNTS_SCHEMA)
+    table.commit(spark.createDataFrame([(1, 2, 3)], inc.COUNTS_SCHEMA))
+    # Simulate a run stopped mid-write: the next version exists without its commit marker.
+    unfinished = os.path.join(scratch, "table", "v=2")
+    spark.createDataFrame([(9, 9, 9)], inc.COUNTS_SCHEMA).write.parquet(unfinished)
+    os.remove(os.path.join(unfinished, "_SUCCESS"))
+    assert [tuple(r) for r in table.current().collect()] == [(1, 2, 3)]
+    assert table.versions() == [1]
