@@ -16,17 +16,21 @@ from friendgraph.operators.mutual import common_neighbour_rows, with_zero_counts
 
 
 def two_way_common_counts(
-    links: DataFrame, sample_size: int | None = None, edges: DataFrame | None = None
+    links: DataFrame,
+    sample_size: int | None = None,
+    edges: DataFrame | None = None,
+    degrees: DataFrame | None = None,
 ) -> DataFrame:
     """``(user_a, user_b, mutual_count double)`` for every two-way pair: common two-way friends.
 
     Exact without ``sample_size``; with it, an unbiased estimate whose work per
     pair is capped near ``sample_size`` (see ``common_neighbour_rows``).
-    ``edges`` may pass the two-way edge table already computed from ``links``.
+    ``edges`` and ``degrees`` may pass the two-way edge table and its degrees
+    already computed from ``links``.
     """
     pairs = two_way_pairs(links)
     edges = two_way_edges(links) if edges is None else edges
-    degrees = out_degrees(edges)
+    degrees = out_degrees(edges) if degrees is None else degrees
     heavy = heavy_users(degrees)
     # The two-way graph is symmetric: in-degrees equal degrees, so one heavy table serves both roles.
     rows = common_neighbour_rows(pairs, edges, degrees, heavy, sample_size, heavy_listed=heavy)
@@ -36,9 +40,11 @@ def two_way_common_counts(
     )
 
 
-def two_way_mutual_counts(links: DataFrame, edges: DataFrame | None = None) -> DataFrame:
+def two_way_mutual_counts(
+    links: DataFrame, edges: DataFrame | None = None, degrees: DataFrame | None = None
+) -> DataFrame:
     """``(user_a, user_b, mutual_count bigint)``: exact common two-way friends of every two-way pair."""
-    counts = two_way_common_counts(links, edges=edges)
+    counts = two_way_common_counts(links, edges=edges, degrees=degrees)
     return with_zero_counts(two_way_pairs(links), counts)
 
 

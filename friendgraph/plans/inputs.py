@@ -90,6 +90,10 @@ class FriendGraph:
     def two_way_edges(self) -> DataFrame:
         return self.keep(adj.two_way_edges(self.links), "two-way-edges")
 
+    @cached_property
+    def two_way_degrees(self) -> DataFrame:
+        return self.keep(adj.out_degrees(self.two_way_edges), "two-way-degrees")
+
 
 class Profiles:
     """Lazy views of parsed and latest profiles."""
