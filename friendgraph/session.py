@@ -79,17 +79,25 @@ def is_large(df: DataFrame) -> bool:
     return planned_bytes(df) >= threshold
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet under the shared work folder and return it read from there.
 
     Later passes read the compact written table instead of recomputing the
     lineage (one pass, unlike an RDD checkpoint that computes it twice), and
     a lost executor's share is re-read rather than re-derived. The folder
-    belongs to this run and is never reused.
+    belongs to this run, is never reused and is deleted when the session ends.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.option("compression", compression).parquet(path)
+    delete_at_end(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_at_end(spark: SparkSession, path: str) -> None:
+    """Have the file system delete ``path``, a folder this run has made, when the session's process ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
