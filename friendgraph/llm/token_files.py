@@ -8,12 +8,12 @@ looks the control bytes up in a table and gathers all values of a block at once.
 A corpus is a folder of Parquet tables, so writes are committed by Spark and every
 store that Spark reaches can hold it:
 
-``blocks``    a row for each run of documents: ``part`` and ``block`` (their order),
-              ``doc_ids``, ``lengths`` (tokens of each document), ``n_tokens``,
-              ``control`` and ``data`` (the two streams)
+``blocks``    a row for each run of documents: ``part`` and ``start`` (tokens of the
+              part before it), ``doc_ids``, ``lengths`` (tokens of each document),
+              ``n_tokens``, ``control`` and ``data`` (the two streams)
 ``ranks``     ``token_id`` of each ``rank``
 
-Documents are in ascending id order over ``part`` and ``block``.
+Documents are in ascending id order over ``part`` and ``start``.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friendgraph.session import delete_at_end, materialize, new_run_dir
@@ -118,9 +118,9 @@ def _tokenizer(definition: str, dtype: str) -> WordTokenizer:
 
 
 RAW_BLOCKS = pa.schema(
-    [("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("ids", pa.binary())]
+    [("part", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("ids", pa.binary())]
 )
-RAW_BLOCKS_DDL = "part int, block int, doc_ids array<bigint>, lengths array<int>, ids binary"
+RAW_BLOCKS_DDL = "part int, start bigint, doc_ids array<bigint>, lengths array<int>, ids binary"
 
 
 def _to_blocks(definition, dtype: str, end_id: int) -> Callable:
@@ -130,15 +130,15 @@ def _to_blocks(definition, dtype: str, end_id: int) -> Callable:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value, dtype)
-        part, block, size, doc_ids, ids = TaskContext.get().partitionId(), 0, 0, [], []
+        part, start, size, doc_ids, ids = TaskContext.get().partitionId(), 0, 0, [], []
 
         def row() -> pa.RecordBatch:
-            columns = [[part], [block], [doc_ids], [[len(x) // width for x in ids]], [b"".join(ids)]]
+            columns = [[part], [start], [doc_ids], [[len(x) // width for x in ids]], [b"".join(ids)]]
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, RAW_BLOCKS)], schema=RAW_BLOCKS)
 
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                piece = batch.slice(start, 500)
+            for first in range(0, len(batch), 500):
+                piece = batch.slice(first, 500)
                 texts = piece.column(1).cast(pa.binary()).to_pylist()
                 for doc_id, found in zip(piece.column(0).to_pylist(), tokenizer.encode(texts)):
                     doc_ids.append(doc_id)
@@ -146,7 +146,7 @@ def _to_blocks(definition, dtype: str, end_id: int) -> Callable:
                     size += len(ids[-1]) // width
                     if size >= BLOCK_TOKENS:
                         yield row()
-                        block, size, doc_ids, ids = block + 1, 0, [], []
+                        start, size, doc_ids, ids = start + size, 0, [], []
         if doc_ids:
             yield row()
 
@@ -206,9 +206,9 @@ def write_token_files(
                 ids = np.frombuffer(row.column(4)[0].as_py(), dtype)
                 streams = [pa.array([x], pa.binary()) for x in encode_ranks(ranks.value[ids])]
                 columns = [*row.columns[:4], pa.array([len(ids)], pa.int64()), *streams]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "block", "doc_ids", "lengths", "n_tokens", "control", "data"])
+                yield pa.RecordBatch.from_arrays(columns, ["part", "start", "doc_ids", "lengths", "n_tokens", "control", "data"])
 
-    blocks = raw.mapInArrow(compact, "part int, block int, doc_ids array<bigint>, lengths array<int>, n_tokens bigint, control binary, data binary")
+    blocks = raw.mapInArrow(compact, "part int, start bigint, doc_ids array<bigint>, lengths array<int>, n_tokens bigint, control binary, data binary")
     blocks.write.option("compression", "zstd").parquet(f"{path}/blocks")
     table = pa.table({"rank": pa.array(range(len(by_rank)), pa.int32()), "token_id": pa.array(by_rank, pa.int32())})
     spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/ranks")
@@ -226,28 +226,24 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         by_rank = np.array([r.token_id for r in sorted(ranks)], "<u4")
     token_of = spark.sparkContext.broadcast(by_rank)
 
-    # Blocks are counted within their part, and parts over the corpus.
-    sizes = blocks.select("part", "block", "n_tokens")
-    before = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("n"))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    starts = sizes.withColumn("own", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).join(parts, "part")
-    starts = starts.select("part", "block", (F.col("first") + F.col("own")).alias("start"))
+    # A row for each task that wrote, whatever the size of the corpus.
+    sizes = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
+    first_of = dict(zip((r.part for r in sizes), np.cumsum([0, *(r.n for r in sizes)]).tolist()))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, block, doc_ids, lengths, n, control, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for i in range(len(batch)):
+                part, start, doc_ids, lengths, n, control, data = (c[i].as_py() for c in batch.columns)
                 ids = token_of.value[decode_ranks(control, data, n)]
                 offsets = np.concatenate(([0], np.cumsum(lengths)))
-                texts = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids)])
-                columns = [pa.array([part] * len(lengths), pa.int32()), pa.array([block] * len(lengths), pa.int32()), pa.array(doc_ids, pa.int64()), pa.array(offsets[:-1]), pa.array(lengths, pa.int64()), texts]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "block", "doc_id", "within", "n_tokens", "ids"])
+                buffers = [None, pa.py_buffer((offsets * 4).astype(np.int32)), pa.py_buffer(ids)]
+                starts = pa.array(first_of[part] + start + offsets[:-1])
+                columns = [pa.array(doc_ids, pa.int64()), starts, pa.array(lengths, pa.int64()), pa.Array.from_buffers(pa.binary(), len(lengths), buffers)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    read = blocks.select("part", "block", "doc_ids", "lengths", "n_tokens", "control", "data").mapInArrow(
-        documents, "part int, block int, doc_id bigint, within bigint, n_tokens bigint, ids binary"
+    return blocks.select("part", "start", "doc_ids", "lengths", "n_tokens", "control", "data").mapInArrow(
+        documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     )
-    return read.join(starts, ["part", "block"]).select("doc_id", (F.col("start") + F.col("within")).alias("start"), "n_tokens", "ids")
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
