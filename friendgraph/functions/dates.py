@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 # Three runs of digits separated by '/', at the start of the text: month, day, year.
 MDY_PREFIX = r"^([0-9]+)/([0-9]+)/([0-9]+)"
 
-# Parts outside these bounds cannot be a calendar date Spark can hold; they read as null.
-_MAX_YEAR = 9999
-_MAX_MONTH_PART = 120000
-_MAX_DAY_PART = 3650000
+# Greater parts would lead past the year 214748, where yyyyMMdd no longer is an int; they read as null.
+_MAX_YEAR = 99_999
+_MAX_MONTH_PART = 1_200_000
+_MAX_DAY_PART = 3_650_000
 
 
 def _col(c: Column | str) -> Column:
@@ -36,7 +36,7 @@ def lenient_mdy_date(text: Column | str) -> Column:
     year = F.regexp_extract(text, MDY_PREFIX, 3).try_cast("int")
     readable = (
         text.rlike(MDY_PREFIX)
-        & year.between(1, _MAX_YEAR)
+        & year.between(0, _MAX_YEAR)
         & month.between(0, _MAX_MONTH_PART)
         & day.between(0, _MAX_DAY_PART)
     )

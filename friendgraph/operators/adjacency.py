@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.operators.skew import HEAVY_KEYS, HeavyKeys, split_join, top_keys
+from friendgraph.operators.skew import HeavyKeys, split_join, top_keys
 
 
 def friend_edges(parsed: DataFrame) -> DataFrame:
@@ -42,9 +42,9 @@ def out_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
 
 
-def heavy_users(degrees: DataFrame, k: int = HEAVY_KEYS) -> HeavyKeys:
+def heavy_users(degrees: DataFrame) -> HeavyKeys:
     """The ``k`` users of largest degree (ties: larger id first), fetched once; at most k entries."""
-    return HeavyKeys.of(top_keys(degrees, "user_id", "degree", k))
+    return HeavyKeys.of(top_keys(degrees, "user_id", "degree"))
 
 
 def pair_links(edges: DataFrame) -> DataFrame:

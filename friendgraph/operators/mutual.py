@@ -10,7 +10,7 @@ the sum over pairs of the smaller degree, O(m^1.5) for m entries
 a whole list.
 
 Heavy users: if ``x`` is among the top-degree users, ``y`` is too, because it
-ranks above ``x``, so a heavy ``x`` has few pairs (at most ``HEAVY_KEYS``)
+ranks above ``x``, so a heavy ``x`` has few pairs (one for each heavier user at most)
 but many entries. The expansion join salts such ``x``: its entries are spread
 over several tasks and its few pairs copied to each (see
 :func:`friendgraph.operators.skew.split_join`).
@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.operators.skew import MAX_SPLITS, HeavyKeys, rows_per_split, salted_join, split_join
+from friendgraph.operators.skew import HeavyKeys, rows_per_split, salted_join, split_join
 
 
 def orient_pairs(pairs: DataFrame, degrees: DataFrame, heavy: HeavyKeys) -> DataFrame:
@@ -106,7 +106,7 @@ def hot_probe_keys(
         for c, listed in heavy_listed.weights.items():
             bound = min(degree, listed)
             if bound > per_split:
-                out.append(((y, c), min(MAX_SPLITS, math.ceil(bound / per_split))))
+                out.append(((y, c), math.ceil(bound / per_split)))
     return out
 
 

@@ -49,8 +49,11 @@ def friends_without_profile(edges: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def profiles_without_friend_lines(profiles: DataFrame, parsed_friends: DataFrame) -> DataFrame:
-    """``(user_id)`` of profiled users who lead no kept friend-list line."""
-    leaders = parsed_friends.select("user_id")
+    """``(user_id)`` of profiled users who lead no kept friend-list line.
+
+    The lists are looked at too, so that a bad id in one fails the job as elsewhere.
+    """
+    leaders = parsed_friends.where(F.size("friends") >= 0).select("user_id")
     return profiles.select("user_id").join(leaders, "user_id", "left_anti")
 
 

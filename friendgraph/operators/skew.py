@@ -2,10 +2,10 @@
 
 Friend graphs are heavily skewed: one user may lead a third of all lines or be
 listed by millions. A plain shuffle join sends every row of such a key to one
-task. Here the heaviest keys are found first - at most ``HEAVY_KEYS`` of them,
-a proven bound, so they are fetched once to the driver as a small table -
-together with their weight (row count or degree). A key heavier than
-``rows_per_split`` is *salted*: its rows on the big side are spread over
+task. Here the keys with more than ``rows_per_split`` rows are found first,
+together with their weight (row count or degree). There can be only one for every
+``rows_per_split`` rows, so they are fetched to the driver as a small table. Such a
+key is *salted*: its rows on the big side are spread over
 ``ceil(weight / rows_per_split)`` sub-keys by a hash of other columns, and its
 rows on the small side are copied once per sub-key. The join then runs on
 ``(key, salt)`` as one shuffle join in which no task receives more than about
@@ -25,18 +25,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the number of keys treated as heavy; this bounds the heavy table.
-HEAVY_KEYS = 1024
 # Rows of one key that one task should receive at most, before the key is split.
 ROWS_PER_SPLIT = 1 << 20
-# Upper bound on the splits of one key, which bounds the copies of its small-side rows.
-MAX_SPLITS = 4096
 ROWS_PER_SPLIT_CONF = "friendgraph.skew.rowsPerSplit"
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The heaviest keys of some table and their weights (at most ``HEAVY_KEYS`` entries)."""
+    """The heaviest keys of some table and their weights (see :func:`top_keys`)."""
 
     weights: dict
 
@@ -49,20 +45,23 @@ class HeavyKeys:
         """Keys heavier than ``per_split`` and the number of splits each gets."""
         out = {}
         for key, weight in self.weights.items():
-            n = min(MAX_SPLITS, math.ceil(weight / per_split))
+            n = math.ceil(weight / per_split)
             if n > 1:
                 out[key] = n
         return out
 
 
-def top_keys(counts: DataFrame, key: str, weight: str, k: int = HEAVY_KEYS) -> DataFrame:
-    """``(key, weight)`` of the ``k`` keys of largest weight (ties: larger key first); at most k rows."""
-    return counts.orderBy(F.desc(weight), F.desc(key)).limit(k).select(key, F.col(weight).alias("weight"))
+def top_keys(counts: DataFrame, key: str, weight: str) -> DataFrame:
+    """``(key, weight)`` of all keys that are heavy enough to be split.
+
+    There is at most one for every ``rows_per_split`` rows counted in ``weight``.
+    """
+    return counts.where(F.col(weight) > rows_per_split(counts)).select(key, F.col(weight).alias("weight"))
 
 
-def heavy_keys(df: DataFrame, key: str, k: int = HEAVY_KEYS) -> HeavyKeys:
-    """The ``k`` keys with the most rows in ``df`` (counts partially aggregated map-side)."""
-    return HeavyKeys.of(top_keys(df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")), key, "_rows", k))
+def heavy_keys(df: DataFrame, key: str) -> HeavyKeys:
+    """The keys of ``df`` with enough rows to be split (counts partially aggregated map-side)."""
+    return HeavyKeys.of(top_keys(df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")), key, "_rows"))
 
 
 def rows_per_split(df: DataFrame) -> int:

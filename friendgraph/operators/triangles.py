@@ -59,13 +59,13 @@ def triangles_per_user(links: DataFrame, pair_counts: DataFrame) -> DataFrame:
     )
     return ends.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("two_way_friends"),
-        (F.sum("mutual_count") / 2).cast("long").alias("triangles"),
+        F.expr("sum(mutual_count) div 2").alias("triangles"),
     )
 
 
 def total_triangles(pair_counts: DataFrame) -> DataFrame:
     """One row ``triangles``: a third of the sum of pair counts, 0 for an empty graph."""
-    return pair_counts.agg((F.coalesce(F.sum("mutual_count"), F.lit(0)) / 3).cast("long").alias("triangles"))
+    return pair_counts.agg(F.expr("coalesce(sum(mutual_count), 0) div 3").alias("triangles"))
 
 
 def clustering_coefficient(per_user: DataFrame) -> DataFrame:

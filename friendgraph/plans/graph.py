@@ -23,6 +23,7 @@ from friendgraph.operators.ranking import rank_descending, rows_at_group_max, ro
 from friendgraph.operators.requests import requested_links, requested_mutual_lists
 from friendgraph.plans.inputs import FriendGraph, friend_graph, saved_pair_counts
 from friendgraph.plans.sql_views import FRIEND_GRAPH_VIEWS
+from friendgraph.session import materialize
 
 
 def all_mutual_lists(g: FriendGraph) -> DataFrame:
@@ -94,7 +95,7 @@ def most_connected_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every friendship whose mutual count equals the maximum, ties kept."""
     g = friend_graph(spark, tables_dir)
     # The counts feed both the maximum and the filter, so they are computed once.
-    return rows_at_max(g.keep(all_mutual_counts(g), "pair-counts"), "mutual_count")
+    return rows_at_max(materialize(all_mutual_counts(g), "pair-counts"), "mutual_count")
 
 
 MOST_CONNECTED_PAIRS_SQL = FRIEND_GRAPH_VIEWS + """

@@ -10,7 +10,11 @@ Reading the committed snapshot back also cuts the lineage between deliveries.
 Every upsert is idempotent: adjacency merges are set unions, profiles keep
 the greatest line_id, and counts are recomputed from the stored lists, so
 applying a delivery twice changes nothing. Skipped lines of a delivery are
-written to ``<store>/rejected/delivery=<id>``, replaced when re-applied.
+written to ``<store>/rejected/kind=<kind>/delivery=<id>``, replaced when re-applied.
+
+Counts and ages are recomputed for every user that a delivery names, whether or not
+the stored lists already hold it. A run that stopped after the lists were committed is
+therefore mended by applying its delivery again.
 """
 
 from __future__ import annotations
@@ -74,8 +78,8 @@ class SnapshotTable:
         return self.current()
 
 
-def _quarantine(store: str, rejected: DataFrame, delivery_id: int) -> None:
-    rejected.write.mode("overwrite").parquet(f"{store}/rejected/delivery={int(delivery_id)}")
+def _quarantine(store: str, kind: str, rejected: DataFrame, delivery_id: int) -> None:
+    rejected.write.mode("overwrite").parquet(f"{store}/rejected/kind={kind}/delivery={int(delivery_id)}")
 
 
 def merge_adjacency_delivery(current: DataFrame, new_edges: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ def merge_adjacency_delivery(current: DataFrame, new_edges: DataFrame) -> DataFr
 def upsert_merged_adjacency(spark: SparkSession, store: str, delivery: DataFrame, delivery_id: int) -> DataFrame:
     """Merge one delivery of friend-list lines into the stored adjacency at ``store``; returns the new table."""
     table = SnapshotTable(spark, f"{store}/adjacency", ADJACENCY_SCHEMA)
-    _quarantine(store, rejected_friend_lines(delivery), delivery_id)
+    _quarantine(store, "friend_lines", rejected_friend_lines(delivery), delivery_id)
     new_edges = adj.merged_edges(friend_tokens(delivery))
     return table.commit(merge_adjacency_delivery(table.current(), new_edges))
 
@@ -112,20 +116,13 @@ def merge_profile_delivery(current: DataFrame, parsed: DataFrame) -> DataFrame:
 def upsert_latest_profiles(spark: SparkSession, store: str, delivery: DataFrame, delivery_id: int) -> DataFrame:
     """Merge one delivery of profile lines into the stored profiles at ``store``; returns the new table."""
     table = SnapshotTable(spark, f"{store}/profiles", PROFILE_SCHEMA)
-    _quarantine(store, rejected_profile_lines(delivery), delivery_id)
+    _quarantine(store, "profile_lines", rejected_profile_lines(delivery), delivery_id)
     return table.commit(merge_profile_delivery(table.current(), parse_profile_lines(delivery)))
 
 
-def users_gaining_entries(before: DataFrame, delivery: DataFrame) -> DataFrame:
-    """``user_id`` of users whose stored list gains an id from ``delivery`` (lists only grow).
-
-    Only the delivery's users are looked up in the stored table, so the work
-    follows the delivery, not the table.
-    """
-    new_edges = adj.merged_edges(friend_tokens(delivery))
-    touched = new_edges.select("user_id").distinct()
-    stored = before.join(touched, "user_id", "left_semi").select("user_id", F.explode("friends").alias("friend_id"))
-    return new_edges.join(stored, ["user_id", "friend_id"], "left_anti").select("user_id").distinct()
+def delivered_users(delivery: DataFrame) -> DataFrame:
+    """``user_id`` of users with an entry in a delivery of friend-list lines."""
+    return friend_tokens(delivery).select("user_id").distinct()
 
 
 def recount_pairs_of(adjacency: DataFrame, users: DataFrame, counts: DataFrame) -> DataFrame:
@@ -155,11 +152,9 @@ def recount_pairs_of(adjacency: DataFrame, users: DataFrame, counts: DataFrame)
 
 def refresh_mutual_friend_counts(spark: SparkSession, store: str, delivery: DataFrame, delivery_id: int) -> DataFrame:
     """Apply one friend-list delivery and bring the stored pair counts up to date; returns the counts."""
-    adjacency_table = SnapshotTable(spark, f"{store}/adjacency", ADJACENCY_SCHEMA)
     counts_table = SnapshotTable(spark, f"{store}/counts", COUNTS_SCHEMA)
-    gaining = users_gaining_entries(adjacency_table.current(), delivery)
     after = upsert_merged_adjacency(spark, store, delivery, delivery_id)
-    return counts_table.commit(recount_pairs_of(after, gaining, counts_table.current()))
+    return counts_table.commit(recount_pairs_of(after, delivered_users(delivery), counts_table.current()))
 
 
 def recompute_oldest_ages(

@@ -3,9 +3,8 @@
 ``FriendGraph`` holds the lazy DataFrames every job shares (parsed lines,
 merged edges, degrees, heavy users, pair links, profiles) so that one job's
 plan reuses one definition of each. Intermediates that several steps reuse
-(merged edges, degrees, pair links, two-way edges) are written once for large
-inputs or cached for small ones, the first time a plan needs them, and the
-bounded heavy-key tables are fetched; nothing else runs a Spark action.
+(merged edges, degrees, pair links, two-way edges) are written once, the first
+time a plan needs them, and the heavy-key tables are fetched; nothing else runs a Spark action.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from friendgraph.operators import adjacency as adj
 from friendgraph.operators import profiles as prof
 from friendgraph.operators.skew import HeavyKeys
-from friendgraph.session import is_large, materialize
+from friendgraph.session import materialize
 from friendgraph.sources.friend_lines import friend_tokens, parse_friend_lines
 from friendgraph.sources.pair_counts import parse_saved_pair_counts
 from friendgraph.sources.profile_lines import parse_profile_lines
@@ -28,20 +27,16 @@ from friendgraph.sources.tables import FRIEND_LINES, PAIR_REQUESTS, PROFILE_LINE
 class FriendGraph:
     """Lazy views of the merged friend graph built from friend-list lines.
 
-    A large input has its merged edge table written once as Parquet in the
-    shared work folder. A small one (below ``friendgraph.edges.materializeBytes``)
-    is spread over all cores when it arrives in fewer splits and its edge
-    table is kept in Spark's cache, which holds one copy per identical plan.
+    What several steps reuse is written once as Parquet in the shared work
+    folder, for this object alone: the next one reads the lines anew. Input that
+    arrives in fewer splits than there are cores is spread over all of them.
     """
 
     def __init__(self, friend_lines: DataFrame):
         self.lines = friend_lines
-        self.large = is_large(friend_lines)
 
     @cached_property
     def _token_source(self) -> DataFrame:
-        if self.large:
-            return self.lines
         cores = self.lines.sparkSession.sparkContext.defaultParallelism
         if self.lines.rdd.getNumPartitions() >= cores:
             return self.lines
@@ -57,12 +52,8 @@ class FriendGraph:
 
     @cached_property
     def edges(self) -> DataFrame:
-        """Merged entries, parsed and de-duplicated once: written for large inputs, cached for small ones."""
-        return self.keep(adj.merged_edges(self.entry_bag), "merged-edges")
-
-    def keep(self, df: DataFrame, label: str) -> DataFrame:
-        """Compute ``df`` once for the plans that reuse it: written for large inputs, cached for small ones."""
-        return materialize(df, label) if self.large else df.persist()
+        """Merged entries, parsed and de-duplicated once and written for the steps that reuse them."""
+        return materialize(adj.merged_edges(self.entry_bag), "merged-edges")
 
     @cached_property
     def adjacency(self) -> DataFrame:
@@ -70,7 +61,7 @@ class FriendGraph:
 
     @cached_property
     def degrees(self) -> DataFrame:
-        return self.keep(adj.out_degrees(self.edges), "degrees")
+        return materialize(adj.out_degrees(self.edges), "degrees")
 
     @cached_property
     def heavy(self) -> HeavyKeys:
@@ -84,15 +75,15 @@ class FriendGraph:
 
     @cached_property
     def links(self) -> DataFrame:
-        return self.keep(adj.pair_links(self.edges), "pair-links")
+        return materialize(adj.pair_links(self.edges), "pair-links")
 
     @cached_property
     def two_way_edges(self) -> DataFrame:
-        return self.keep(adj.two_way_edges(self.links), "two-way-edges")
+        return materialize(adj.two_way_edges(self.links), "two-way-edges")
 
     @cached_property
     def two_way_degrees(self) -> DataFrame:
-        return self.keep(adj.out_degrees(self.two_way_edges), "two-way-degrees")
+        return materialize(adj.out_degrees(self.two_way_edges), "two-way-degrees")
 
 
 class Profiles:

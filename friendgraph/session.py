@@ -63,22 +63,6 @@ def shared_work_dir(spark: SparkSession) -> str:
     return folder
 
 
-# Inputs at least this large (planned bytes) have their merged edge table written once.
-MATERIALIZE_BYTES = 256 << 20
-MATERIALIZE_BYTES_CONF = "friendgraph.edges.materializeBytes"
-
-
-def planned_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes for a scan); no job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_large(df: DataFrame) -> bool:
-    """Whether ``df`` plans at least ``friendgraph.edges.materializeBytes`` bytes."""
-    threshold = int(df.sparkSession.conf.get(MATERIALIZE_BYTES_CONF, str(MATERIALIZE_BYTES)))
-    return planned_bytes(df) >= threshold
-
-
 def materialize(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet under the shared work folder and return it read from there.
 

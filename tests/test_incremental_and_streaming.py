@@ -62,6 +62,22 @@ def test_count_refresh_after_each_delivery_equals_a_full_recount(spark, scratch)
         assert spark_rows(counts) == spark_rows(all_mutual_counts(FriendGraph(so_far)))
 
 
+def test_counts_and_ages_recover_when_a_run_stopped_after_the_lists_were_stored(spark, scratch):
+    delivery = line_table(spark, FRIEND_LINES)
+    inc.upsert_merged_adjacency(spark, scratch, delivery, 0)  # the stopped run came this far
+    counts = inc.refresh_mutual_friend_counts(spark, scratch, delivery, 0)
+    assert spark_rows(counts) == spark_rows(all_mutual_counts(FriendGraph(delivery)))
+
+    profiles = inc.upsert_latest_profiles(spark, scratch, line_table(spark, PROFILE_LINES), 0)
+    lists = inc.SnapshotTable(spark, f"{scratch}/adjacency", inc.ADJACENCY_SCHEMA).current()
+    none = spark.createDataFrame([], inc.AGES_SCHEMA)
+    ages = inc.recompute_oldest_ages(lists, profiles, inc.delivered_users(delivery), none, AS_OF)
+    edges = FriendGraph(delivery).edges
+    assert spark_rows(ages) == spark_rows(prof.oldest_friend_age(prof.friend_ages(edges, prof.profile_ages(profiles, AS_OF))))
+    rejected = spark.read.parquet(os.path.join(scratch, "rejected")).select("kind").distinct()
+    assert {r.kind for r in rejected.collect()} == {"friend_lines", "profile_lines"}
+
+
 def land(spark, lines, folder, first):
     line_table(spark, lines, f"{folder}.txt", first_id=first).coalesce(1).write.parquet(folder)
 

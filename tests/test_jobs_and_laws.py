@@ -80,31 +80,14 @@ def test_salted_joins_give_the_same_answers(spark):
         spark.conf.unset(ROWS_PER_SPLIT_CONF)
 
 
-def test_written_edge_table_gives_the_same_answers(spark):
-    from friendgraph.session import MATERIALIZE_BYTES_CONF
+def test_a_replaced_input_gives_the_new_result_in_the_same_session(spark, scratch):
+    folder = os.path.join(scratch, "friend_lines.parquet")
+    line_table(spark, ["1\t2,3", "2\t1,3", "3\t1,2"]).write.parquet(folder)
+    assert graph.mutual_friend_counts(spark, scratch).count() == 3
+    line_table(spark, ["1\t2", "2\t1"]).write.mode("overwrite").parquet(folder)
+    assert [tuple(r) for r in graph.mutual_friend_counts(spark, scratch).collect()] == [(1, 2, 0)]
 
-    folder = tables_dir("odd")
-    lazy = spark_rows(graph.mutual_friend_counts(spark, folder))
-    spark.conf.set(MATERIALIZE_BYTES_CONF, "0")
-    try:
-        g = friend_graph(spark, folder)
-        assert "merged-edges" in g.edges._jdf.queryExecution().executedPlan().toString()
-        assert spark_rows(graph.mutual_friend_counts(spark, folder)) == lazy
-    finally:
-        spark.conf.unset(MATERIALIZE_BYTES_CONF)
-
-
-def random_symmetric_graph(seed: int, users: int, edges: int) -> list[str]:
-    rng = random.Random(seed)
-    adj = {u: set() for u in range(users)}
-    for _ in range(edges):
-        a, b = rng.sample(range(users), 2)
-        adj[a].add(b)
-        adj[b].add(a)
-    return [f"{u}\t{','.join(str(f) for f in sorted(fs))}" for u, fs in adj.items() if fs]
 
-
-@pytest.mark.parametrize("seed", [1, 2])
 def test_counts_sum_to_three_times_triangles_on_symmetric_graphs(spark, seed):
     g = FriendGraph(line_table(spark, random_symmetric_graph(seed, 40, 160)))
     counts = all_mutual_counts(g)
@@ -206,14 +189,8 @@ def test_only_heavy_users_with_heavily_listed_ids_make_hot_probe_keys():
     assert hot_probe_keys(users, listed, 30) == [((1, 5), 3)]
 
 
-def test_large_inputs_are_parsed_once(spark):
-    from friendgraph.session import MATERIALIZE_BYTES_CONF
-
-    spark.conf.set(MATERIALIZE_BYTES_CONF, "0")
-    try:
-        df = graph.mutual_friend_counts(spark, tables_dir("sf0.001"))
-        plan = df._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset(MATERIALIZE_BYTES_CONF)
+def test_inputs_are_parsed_once(spark):
+    df = graph.mutual_friend_counts(spark, tables_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
     assert "friend_lines.parquet" not in plan
     assert "merged-edges" in plan and "pair-links" in plan
