@@ -80,15 +80,15 @@ class PassageIndex:
         self.limits = [int(len(item) * EDITS_PER_WORD) for item in self.items]
         self.longest = max(map(len, self.items))
 
-        # Runs that edits leave unbroken, and the lengths of the items that hold them.
+        # Runs that edits leave unbroken, and for each the items' lengths, its place in them and their edit limits.
         self.run = min(-(-(len(i) - k) // (k + 1)) for i, k in zip(self.items, self.limits))
-        lengths_of_run: dict[int, set[int]] = defaultdict(set)
-        for item in self.items:
-            for code in self.run_codes(item).tolist():
-                lengths_of_run[code].add(len(item))
-        self.lengths_of_run = dict(lengths_of_run)
+        places_of_run: dict[int, set[tuple[int, int, int]]] = defaultdict(set)
+        for item, limit in zip(self.items, self.limits):
+            for at, code in enumerate(self.run_codes(item).tolist()):
+                places_of_run[code].add((len(item), at, limit))
+        self.places_of_run = dict(places_of_run)
         self.may_start = np.zeros(1 << 22, bool)
-        self.may_start[np.array(list(self.lengths_of_run), np.uint64) & np.uint64((1 << 22) - 1)] = True
+        self.may_start[np.array(list(self.places_of_run), np.uint64) & np.uint64((1 << 22) - 1)] = True
 
         repeats = math.ceil(math.log(1 - TARGET_RECALL) / math.log(1 - AGREEING_PLACES**SAMPLED_PLACES))
         random = np.random.default_rng(SEED)
@@ -141,7 +141,12 @@ class PassageIndex:
         words = np.fromiter(map(self.vocabulary.get, stream, repeat(0)), np.int64, len(stream))
         codes = self.run_codes(words)
         seeds = np.flatnonzero(self.may_start[codes & np.uint64((1 << 22) - 1)])
-        windows = {(start, length) for seed in seeds.tolist() for length in self.lengths_of_run.get(int(codes[seed]), ()) for start in range(max(0, seed + self.run - length), seed + 1)}
+        windows = {
+            (max(0, seed - at + shift), length)
+            for seed in seeds.tolist()
+            for length, at, limit in self.places_of_run.get(int(codes[seed]), ())
+            for shift in range(-limit, limit + 1)
+        }
         if not windows:
             return found
         starts, lengths = np.array(sorted(windows)).T
@@ -183,7 +188,8 @@ def _occurrences(text: Column, items: list[tuple[int, str]], spark: SparkSession
         found = [x for i in range(0, len(texts), 2000) for x in _indexes[name].search(texts.slice(i, 2000).to_pylist())]
         return pa.array(found, pa.list_(pa.struct(fields)))
 
-    return search(text)
+    # Else a filter on the result would have every text searched twice.
+    return search.asNondeterministic()(text)
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
