@@ -31,7 +31,8 @@ from friendgraph.session import materialize
 from friendgraph.sources.tables import load_table
 
 WINDOW = 20
-RUN_WORDS = 5
+# Shorter runs recur by chance in ordinary prose, longer ones leave more anchors to count.
+RUN_WORDS = 10
 # Pieces of a shard, about, which bound its automaton.
 SHARD_PIECES = 20_000
 
@@ -152,9 +153,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     texts = materialize(own.where("text is not null").join(suspects, "id").select("id", "text", "codes"), "repeating-documents", "zstd")
     cut = texts.mapInArrow(_cut, "id bigint, start int, passages int, code bigint, piece binary")
-    pieces = materialize(cut.withColumn("piece_hash", F.xxhash64("piece")), "passage-pieces", "zstd")
+    cut = cut.withColumn("piece_hash", F.xxhash64("piece"))
+    pieces = materialize(cut.drop("piece"), "passage-pieces", "zstd")
 
-    distinct = pieces.groupBy("code", "piece_hash", "piece").agg(F.min(F.struct("id", "start")).alias("first"))
+    # Texts are cut once more here, which takes less than keeping all pieces.
+    distinct = cut.groupBy("code", "piece_hash", "piece").agg(F.min(F.struct("id", "start")).alias("first"))
     shards = max(1, pieces.count() // SHARD_PIECES)
     located = (
         distinct.select("code", "piece_hash", "piece", "first.id", "first.start")
@@ -162,7 +165,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .applyInPandas(first_passages, "code bigint, piece_hash bigint, id bigint, start int, fresh array<int>")
     )
     located = located.select("code", "piece_hash", F.struct("id", "start").alias("first"), "fresh")
-    placed = pieces.drop("piece").join(located, ["code", "piece_hash"])
+    placed = pieces.join(located, ["code", "piece_hash"])
     fresh = F.when(F.struct("id", "start") == F.col("first"), F.col("fresh")).otherwise(F.array().cast("array<int>"))
     repeats = placed.withColumn("fresh", fresh).where(F.size("fresh") < F.col("passages"))
     repeats = repeats.groupBy("id").agg(F.collect_list(F.struct("start", "passages", "fresh")).alias("repeats"))
