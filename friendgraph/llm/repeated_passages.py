@@ -6,9 +6,11 @@ passage can only recur where its anchor does:
 
 1. Anchors are counted over all documents. Most occur once and are done with.
 2. Around every recurring anchor, the piece of text that holds its passages is cut out.
-3. Pieces are dealt to shards by anchor. Each shard compiles an Aho-Corasick automaton of
-   its passages, with whole words as letters, and streams its pieces through it to locate
-   every occurrence. Texts are compared there, not hashes.
+   Where all pieces of an anchor are the same (by 128 bits of hash), the first one is the
+   first occurrence of all its passages.
+3. Pieces of the other anchors share only some passages. They are dealt to shards by
+   anchor. Each shard compiles an Aho-Corasick automaton of its passages, with whole words
+   as letters, and streams its pieces through it to locate every occurrence.
 4. Documents lose the words of all occurrences but the first.
 
 Documents never go through automata that hold none of their passages, so the work grows
@@ -156,7 +158,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     cut = cut.withColumn("piece_hash", F.xxhash64("piece"))
     pieces = materialize(cut.drop("piece"), "passage-pieces", "zstd")
 
-    # Texts are cut once more here, which takes less than keeping all pieces.
+    firsts = pieces.groupBy("code", "piece_hash").agg(F.min(F.struct("id", "start")).alias("first"), F.max("passages").alias("passages"))
+    kinds = pieces.groupBy("code").agg((F.min("piece_hash") == F.max("piece_hash")).alias("same"))
+    whole = firsts.join(kinds.where("same"), "code").select(
+        "code", "piece_hash", "first", F.sequence(F.lit(0), F.col("passages") - 1).alias("fresh")
+    )
+
+    # Only pieces that differ are cut once more, with their texts.
+    differing = pieces.join(kinds.where("not same"), "code").groupBy("id").agg(F.collect_set("code").alias("codes"))
+    cut = texts.drop("codes").join(differing, "id").select("id", "text", "codes")
+    cut = cut.mapInArrow(_cut, "id bigint, start int, passages int, code bigint, piece binary").withColumn("piece_hash", F.xxhash64("piece"))
     distinct = cut.groupBy("code", "piece_hash", "piece").agg(F.min(F.struct("id", "start")).alias("first"))
     shards = max(1, pieces.count() // SHARD_PIECES)
     located = (
@@ -164,7 +175,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .groupBy(F.pmod("code", F.lit(shards)))
         .applyInPandas(first_passages, "code bigint, piece_hash bigint, id bigint, start int, fresh array<int>")
     )
-    located = located.select("code", "piece_hash", F.struct("id", "start").alias("first"), "fresh")
+    located = located.select("code", "piece_hash", F.struct("id", "start").alias("first"), "fresh").union(whole)
     placed = pieces.join(located, ["code", "piece_hash"])
     fresh = F.when(F.struct("id", "start") == F.col("first"), F.col("fresh")).otherwise(F.array().cast("array<int>"))
     repeats = placed.withColumn("fresh", fresh).where(F.size("fresh") < F.col("passages"))
