@@ -18,7 +18,7 @@ from friendgraph.operators import adjacency as adj
 from friendgraph.operators import profiles as prof
 from friendgraph.operators.skew import HeavyKeys
 from friendgraph.session import materialize
-from friendgraph.sources.friend_lines import friend_tokens, parse_friend_lines
+from friendgraph.sources.friend_lines import friend_lines_of, friend_tokens, parse_friend_lines
 from friendgraph.sources.pair_counts import parse_saved_pair_counts
 from friendgraph.sources.profile_lines import parse_profile_lines
 from friendgraph.sources.tables import FRIEND_LINES, PAIR_REQUESTS, PROFILE_LINES, SAVED_PAIR_COUNTS, load_table
@@ -35,6 +35,10 @@ class FriendGraph:
     def __init__(self, friend_lines: DataFrame):
         self.lines = friend_lines
 
+    def of_users(self, users: DataFrame) -> "FriendGraph":
+        """The graph of the lines of ``users`` (``user_id``) alone; other lines are only checked."""
+        return FriendGraph(friend_lines_of(self._token_source, users))
+
     @cached_property
     def _token_source(self) -> DataFrame:
         cores = self.lines.sparkSession.sparkContext.defaultParallelism

@@ -15,8 +15,9 @@ from friendgraph.plans.sql_views import FRIEND_GRAPH_VIEWS, REQUEST_VIEWS
 
 def mutual_friends_of_requested_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mutual friends of each requested pair whose users are friends, empty lists kept."""
-    g = friend_graph(spark, tables_dir)
-    links = rq.requested_links(rq.requested_pairs(pair_requests(spark, tables_dir)), g.edges)
+    pairs = rq.requested_pairs(pair_requests(spark, tables_dir))
+    g = friend_graph(spark, tables_dir).of_users(rq.users_of_pairs(pairs))
+    links = rq.requested_links(pairs, g.edges)
     return rq.requested_mutual_lists(links, g.edges, g.degrees, g.heavy, lambda: g.heavy_listed)
 
 
@@ -27,9 +28,10 @@ MUTUAL_FRIENDS_OF_REQUESTED_PAIRS_SQL = (
 
 def pair_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request answered: ordered users, friends or not, and the mutual count."""
-    g = friend_graph(spark, tables_dir)
     requests = pair_requests(spark, tables_dir)
-    links = rq.requested_links(rq.requested_pairs(requests), g.edges)
+    pairs = rq.requested_pairs(requests)
+    g = friend_graph(spark, tables_dir).of_users(rq.users_of_pairs(pairs))
+    links = rq.requested_links(pairs, g.edges)
     counts = rq.requested_mutual_counts(links, g.edges, g.degrees, g.heavy, lambda: g.heavy_listed)
     return rq.pair_request_answers(requests, links, counts)
 
@@ -46,9 +48,10 @@ LEFT JOIN all_counts c ON c.user_a = least(r.user_a, r.user_b) AND c.user_b = gr
 
 def unanswerable_pair_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests that get no answer row, with the reason."""
-    g = friend_graph(spark, tables_dir)
     requests = pair_requests(spark, tables_dir)
-    links = rq.requested_links(rq.requested_pairs(requests), g.edges)
+    pairs = rq.requested_pairs(requests)
+    g = friend_graph(spark, tables_dir).of_users(rq.users_of_pairs(pairs))
+    links = rq.requested_links(pairs, g.edges)
     return rq.unanswerable_requests(requests, links)
 
 

@@ -16,6 +16,8 @@ from friendgraph.functions.text import parse_decimal_id, split_fields
 
 FIELD_SEP = "\t"
 FRIEND_SEP = ","
+# A character no id has, a sign out of place, or so many digits that an id may not fit 64 bits.
+_SUSPECT_IDS = r"[^0-9,+-]|[+-](?![0-9])|[0-9][+-]|[0-9]{19}"
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -52,6 +54,23 @@ def friend_tokens(lines: DataFrame) -> DataFrame:
     )
 
 
+def friend_lines_of(lines: DataFrame, users: DataFrame) -> DataFrame:
+    """The kept ``lines`` of the users in ``users`` (``user_id``), to be parsed by :func:`friend_tokens`.
+
+    Every kept line's ids are checked on the way, so a bad id in any other user's
+    line fails the job as well.
+    """
+    kept = _with_fields(lines).where(F.size("_fields") == 2)
+    user = parse_decimal_id(F.get(F.col("_fields"), 0), "friend-list user id")
+    friends = F.get(F.col("_fields"), 1)
+    tokens = F.filter(F.split(friends, FRIEND_SEP), lambda t: t != "")
+    readable = F.forall(tokens, lambda t: parse_decimal_id(t, "friend list").isNotNull())
+    # Tokens are only looked at one by one where the text as a whole may hold a bad one.
+    checked = F.when(~friends.rlike(_SUSPECT_IDS), user).when(readable, user)
+    wanted = users.select(F.col("user_id").alias("_user")).distinct()
+    return kept.withColumn("_user", checked).join(wanted, "_user", "left_semi").select(*lines.columns)
+
+
 def rejected_friend_lines(lines: DataFrame) -> DataFrame:
     """Skipped lines as ``(line_id, file_name, field_count, line)``: those without exactly two tab fields."""
     fields = _with_fields(lines).withColumn("field_count", F.size("_fields"))
