@@ -39,6 +39,12 @@ def field_count(text: Column | str, sep: str) -> Column:
     return F.size(split_fields(text, sep))
 
 
+def is_decimal_id(token: Column | str) -> Column:
+    """Whether :func:`parse_decimal_id` can read ``token``: a decimal integer of at most 64 bits."""
+    token = _col(token)
+    return token.rlike(DECIMAL_INTEGER) & token.try_cast("long").isNotNull()
+
+
 def parse_decimal_id(token: Column | str, what: str) -> Column:
     """Read a decimal integer as bigint, failing the job on anything else.
 

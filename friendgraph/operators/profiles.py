@@ -9,6 +9,7 @@ split, because a popular user is listed by a large share of all users.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,3 +87,19 @@ def attach_details(mutual: DataFrame, profiles: DataFrame, heavy_listed: HeavyKe
         F.struct(F.col("friend_id").alias("user_id"), F.col("name"), F.col("dob_text")),
     )
     return named.groupBy(*keep).agg(F.array_sort(F.collect_list(entry)).alias("details"))
+
+
+def oldest_friend_age_at(edges: DataFrame, profiles: DataFrame, dates: Sequence[dt.date], heavy: HeavyKeys) -> DataFrame:
+    """``(as_of, user_id, max_friend_age)``: :func:`oldest_friend_age` at each of ``dates``.
+
+    The oldest friend is the one born first, at whatever date, so each user's friends are
+    gone through once for all dates. Unreadable birth dates count as age 0.
+    """
+    born = profiles.select(F.col("user_id").alias("friend_id"), F.lit(True).alias("_known"), lenient_mdy_date("dob_text").alias("dob"))
+    oldest = lookup(edges, born, "friend_id", heavy).groupBy("user_id").agg(
+        F.min("dob").alias("dob"), F.bool_or(F.col("_known") & F.col("dob").isNull()).alias("_unreadable")
+    )
+    days = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
+    age = whole_years_between("dob", F.col("as_of"))
+    greatest = F.when(F.col("_unreadable"), F.greatest(age, F.lit(0))).when(F.col("dob").isNotNull(), age)
+    return oldest.withColumn("as_of", F.explode(days)).select("as_of", "user_id", greatest.alias("max_friend_age"))

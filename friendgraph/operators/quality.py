@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from friendgraph.functions.text import is_decimal_id, split_fields
+
 
 def one_way_entries(links: DataFrame) -> DataFrame:
     """``(user_id, friend_id)`` entries of different users not returned by the friend."""
@@ -85,3 +87,24 @@ def saved_count_changes(saved: DataFrame, current: DataFrame) -> DataFrame:
     return both.where(~F.col("saved_count").eqNullSafe(F.col("current_count"))).select(
         "user_a", "user_b", "saved_count", "current_count"
     )
+
+
+def lines_with_unreadable_ids(friend_lines: DataFrame, profile_lines: DataFrame, saved_counts: DataFrame) -> DataFrame:
+    """``(source, line_id, file_name, line)`` of the lines that a parser keeps but fails on.
+
+    Those are lines with the right number of fields, in which an id or a count is not a
+    decimal integer of at most 64 bits.
+    """
+
+    def failing(lines: DataFrame, source: str, sep: str, fields: int, readable: Column) -> DataFrame:
+        kept = lines.withColumn("_fields", split_fields("line", sep)).where(F.size("_fields") == fields)
+        return kept.where(~readable).select(F.lit(source).alias("source"), "line_id", "file_name", "line")
+
+    first, second = (F.get(F.col("_fields"), i) for i in (0, 1))
+    friends = F.filter(F.split(second, ","), lambda t: t != "")
+    pair = F.split(first, ",")
+    return (
+        failing(friend_lines, "friend_lines", "\t", 2, is_decimal_id(first) & F.forall(friends, is_decimal_id))
+        .union(failing(profile_lines, "profile_lines", ",", 10, is_decimal_id(first)))
+        .union(failing(saved_counts, "saved_pair_counts", "\t", 2, is_decimal_id(second) & (F.size(pair) == 2) & F.forall(pair, is_decimal_id)))
+    )

@@ -7,11 +7,14 @@ DuckDB SQL over the raw tables (see ``sql_views``).
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friendgraph.operators import adjacency as adj
 from friendgraph.operators import render
+from friendgraph.operators.components import connected_components
 from friendgraph.operators.mutual import (
     common_neighbour_rows,
     mutual_counts,
@@ -21,9 +24,12 @@ from friendgraph.operators.mutual import (
 )
 from friendgraph.operators.ranking import rank_descending, rows_at_group_max, rows_at_max
 from friendgraph.operators.requests import requested_links, requested_mutual_lists
+from friendgraph.operators.skew import lookup, split_join
 from friendgraph.plans.inputs import FriendGraph, friend_graph, saved_pair_counts
 from friendgraph.plans.sql_views import FRIEND_GRAPH_VIEWS
 from friendgraph.session import materialize
+from friendgraph.sources.friend_lines import friend_tokens
+from friendgraph.sources.tables import line_number
 
 
 def all_mutual_lists(g: FriendGraph) -> DataFrame:
@@ -241,3 +247,60 @@ def export_adjacency_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EXPORT_ADJACENCY_TEXT_SQL = FRIEND_GRAPH_VIEWS + """
 SELECT user_id, CAST(user_id AS VARCHAR) || chr(9) || array_to_string(friends, ',') AS line FROM adj"""
+
+
+def mutual_friends_of_top_degree_pairs(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """Mutual friends of every two of the ``k`` users with the most friends, friends or not; ties add users."""
+    g = friend_graph(spark, tables_dir)
+    least = g.degrees.orderBy(F.desc("degree")).limit(k).agg(F.min("degree").alias("_least"))
+    top = g.degrees.join(F.broadcast(least), F.col("degree") >= F.col("_least")).select("user_id")
+    top = materialize(top, "top-users")
+    near = g.of_users(top)
+    # Every two of them are a row of the result.
+    a, b = (top.select(F.col("user_id").alias(name)) for name in ("user_a", "user_b"))
+    pairs = materialize(a.join(b, F.col("user_a") < F.col("user_b")), "top-pairs")
+    rows = common_neighbour_rows(pairs, near.edges, near.degrees, near.heavy, heavy_listed=lambda: near.heavy_listed)
+    return with_empty_lists(pairs, mutual_lists(rows))
+
+
+MUTUAL_FRIENDS_OF_TOP_DEGREE_PAIRS_SQL = FRIEND_GRAPH_VIEWS + """
+, top AS (
+  SELECT user_id, friends FROM adj
+  WHERE friend_count >= (SELECT min(friend_count) FROM (SELECT friend_count FROM adj ORDER BY friend_count DESC LIMIT 100))
+)
+SELECT a.user_id AS user_a, b.user_id AS user_b, list_sort(list_intersect(a.friends, b.friends)) AS mutual_friends
+FROM top a JOIN top b ON a.user_id < b.user_id"""
+
+
+def close_friends(g: FriendGraph, min_overlap: Fraction) -> DataFrame:
+    """Two-way pairs that share ``min_overlap`` (above 0) or more of all the ids in their two lists."""
+    rows = common_neighbour_rows(adj.two_way_pairs(g.links), g.edges, g.degrees, g.heavy, heavy_listed=lambda: g.heavy_listed)
+    counts = mutual_counts(rows)
+    for user, degree in (("user_a", "_degree_a"), ("user_b", "_degree_b")):
+        counts = split_join(counts, g.degrees.select(F.col("user_id").alias(user), F.col("degree").alias(degree)), user, g.heavy)
+    either = F.col("_degree_a") + F.col("_degree_b") - F.col("mutual_count")
+    # Whole numbers, so that an overlap of exactly the least share counts.
+    close = F.col("mutual_count") * min_overlap.denominator >= either * min_overlap.numerator
+    return counts.where(close).select("user_a", "user_b")
+
+
+def friend_groups(spark: SparkSession, tables_dir: str, min_overlap: Fraction = Fraction(1, 5)) -> DataFrame:
+    """Every user's group: users joined by chains of friends who have much of their friends in common."""
+    g = friend_graph(spark, tables_dir)
+    groups = connected_components(close_friends(g, min_overlap), "user_a", "user_b").withColumnRenamed("node", "user_id")
+    groups = g.degrees.select("user_id").join(groups, "user_id", "left")
+    groups = materialize(groups.select("user_id", F.coalesce("component", "user_id").alias("group_id")), "friend-groups")
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return lookup(groups, sizes, "group_id").select("user_id", "group_id", "group_size")
+
+
+def mutual_friends_with_first_lines(lines: DataFrame) -> DataFrame:
+    """Mutual friends of every friendship, and the file and line that name it first.
+
+    ``lines`` are those of :func:`friendgraph.sources.read_line_files`; files are in the order of their names.
+    """
+    pair = (F.least("user_id", "friend_id").alias("user_a"), F.greatest("user_id", "friend_id").alias("user_b"))
+    first = friend_tokens(lines, ("file_name", "line_id")).groupBy(*pair).agg(F.min(F.struct("file_name", "line_id")).alias("_first"))
+    return all_mutual_lists(FriendGraph(lines)).join(first, ["user_a", "user_b"]).select(
+        "user_a", "user_b", "mutual_friends", F.col("_first.file_name").alias("first_file"), line_number(F.col("_first.line_id")).alias("first_line")
+    )

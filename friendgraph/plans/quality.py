@@ -10,7 +10,32 @@ from friendgraph.plans.graph import all_mutual_counts
 from friendgraph.plans.inputs import friend_graph, profiles, saved_pair_counts
 from friendgraph.plans.sql_views import FRIEND_GRAPH_VIEWS, PROFILE_VIEWS
 from friendgraph.sources.profile_lines import parse_profile_lines
-from friendgraph.sources.tables import PROFILE_LINES, load_table
+from friendgraph.sources.tables import FRIEND_LINES, PROFILE_LINES, SAVED_PAIR_COUNTS, load_table
+
+
+def lines_with_unreadable_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Input lines whose bad numbers would make a job fail, to be repaired before the next run."""
+    tables = (load_table(spark, tables_dir, name) for name in (FRIEND_LINES, PROFILE_LINES, SAVED_PAIR_COUNTS))
+    return q.lines_with_unreadable_ids(*tables)
+
+
+LINES_WITH_UNREADABLE_IDS_SQL = r"""
+WITH lines AS (
+  SELECT 'friend_lines' AS source, line_id, file_name, line, string_split(regexp_replace(line, '(\t)+\z', ''), chr(9)) AS f, 2 AS fields FROM friend_lines
+  UNION ALL
+  SELECT 'profile_lines', line_id, file_name, line, string_split(regexp_replace(line, ',+\z', ''), ','), 10 FROM profile_lines
+  UNION ALL
+  SELECT 'saved_pair_counts', line_id, file_name, line, string_split(regexp_replace(line, '(\t)+\z', ''), chr(9)), 2 FROM saved_pair_counts
+), numbers AS (
+  SELECT source, line_id, file_name, line, f,
+         CASE source WHEN 'friend_lines' THEN list_concat([f[1]], list_filter(string_split(f[2], ','), lambda t: t <> ''))
+                     WHEN 'profile_lines' THEN [f[1]]
+                     ELSE list_concat([f[2]], string_split(f[1], ',')) END AS n
+  FROM lines WHERE len(f) = fields
+)
+SELECT source, line_id, file_name, line FROM numbers
+WHERE len(list_filter(n, lambda t: NOT regexp_full_match(t, '[+-]?[0-9]+') OR TRY_CAST(t AS BIGINT) IS NULL)) > 0
+   OR (source = 'saved_pair_counts' AND len(n) <> 3)"""
 
 
 def one_way_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ returns them with their field counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +37,11 @@ def parse_friend_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def friend_tokens(lines: DataFrame) -> DataFrame:
+def friend_tokens(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """One ``(line_id, user_id, friend_id)`` row per non-empty friend token of every kept line.
 
+    ``keep`` names the columns of ``lines`` that come first.
+
     The tokens are exploded as text and parsed as plain columns, so the whole
     parse runs in generated code; no per-line array is built.
     """
@@ -46,9 +50,9 @@ def friend_tokens(lines: DataFrame) -> DataFrame:
     # The user id is checked once per kept line, before the explode, so a bad id fails
     # the job even on a line whose list is empty.
     checked = F.when(parse_decimal_id(user, "friend-list user id").isNotNull(), F.split(F.get(F.col("_fields"), 1), FRIEND_SEP))
-    tokens = fields.select("line_id", user.alias("_user"), F.explode(checked).alias("_token")).where(F.col("_token") != "")
+    tokens = fields.select(*keep, user.alias("_user"), F.explode(checked).alias("_token")).where(F.col("_token") != "")
     return tokens.select(
-        "line_id",
+        *keep,
         parse_decimal_id("_user", "friend-list user id").alias("user_id"),
         parse_decimal_id("_token", "friend list").alias("friend_id"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -18,6 +18,7 @@ FRIEND_LINES = "friend_lines"
 PROFILE_LINES = "profile_lines"
 SAVED_PAIR_COUNTS = "saved_pair_counts"
 PAIR_REQUESTS = "pair_requests"
+REPORT_DATES = "report_dates"
 
 # Bits of line_id left for the line's position inside its file.
 _POSITION_BITS = 40
@@ -35,6 +36,11 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def line_number(line_id: Column) -> Column:
+    """Number within its file, from 1, of a line read by :func:`read_line_files`."""
+    return line_id.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)) + 1
+
+
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Read text files under ``path`` as a line table ``(line_id, file_name, file_time, line)``.
 

@@ -10,7 +10,7 @@ import pytest
 
 from friendgraph.session import build_session
 
-LINE_TABLES = ("friend_lines", "profile_lines", "saved_pair_counts", "pair_requests")
+LINE_TABLES = ("friend_lines", "profile_lines", "saved_pair_counts", "pair_requests", "report_dates")
 
 
 def data_root() -> str:
