@@ -9,8 +9,8 @@ passage can only recur where its anchor does:
    Where all pieces of an anchor are the same (by 128 bits of hash), the first one is the
    first occurrence of all its passages.
 3. Pieces of the other anchors share only some passages. They are dealt to shards by
-   anchor. Each shard compiles an Aho-Corasick automaton of its passages, with whole words
-   as letters, and streams its pieces through it to locate every occurrence.
+   anchor. Each shard compiles an Aho-Corasick automaton of its recurring passages, with
+   whole words as letters, and streams its pieces through it to locate every occurrence.
 4. Documents lose the words of all occurrences but the first.
 
 Documents never go through automata that hold none of their passages, so the work grows
@@ -44,18 +44,34 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.split() if text else []
 
 
+def _run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` codes (``uint64``)."""
+    hashes = np.zeros(len(codes) - length + 1, np.uint64)
+    for k in range(length):
+        hashes = (hashes ^ codes[k : k + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(31)
+    return hashes
+
+
+def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of every ``size`` neighbours, from those of 2, 4, 8 and so on."""
+    width = 1
+    while 2 * width <= size:
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    rest = size - width
+    return np.minimum(values[: len(values) - rest], values[rest:])
+
+
 def anchors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each anchor, and the first and last passage that it stands for."""
     n = len(words) - WINDOW + 1
     if n < 1:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    hashed = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    codes = np.zeros(len(words) - RUN_WORDS + 1, np.uint64)
-    for k in range(RUN_WORDS):
-        codes = (codes ^ hashed[k : k + len(codes)]) * np.uint64(0x9E3779B97F4A7C15)
-        codes ^= codes >> np.uint64(31)
-    runs = WINDOW - RUN_WORDS + 1
-    owner = np.lib.stride_tricks.sliding_window_view(codes, runs).argmin(axis=1) + np.arange(n)
+    codes = _run_hashes(np.fromiter(map(zlib.crc32, words), np.uint64, len(words)), RUN_WORDS)
+    # The upper half of the hash decides and the place breaks ties, so the least value tells its place.
+    half = np.uint64(32)
+    ranked = (codes >> half << half) | np.arange(len(codes), dtype=np.uint64)
+    owner = (_sliding_min(ranked, WINDOW - RUN_WORDS + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
     return codes[owner[first]].view(np.int64), first, np.append(first[1:], n) - 1
 
@@ -87,36 +103,55 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "start", "passages", "code", "piece"])
 
 
+class _Letters(dict):
+    """A letter for every word, given out as words are met."""
+
+    def __missing__(self, word: bytes) -> str:
+        # Letters start above the surrogates, which no string may hold.
+        letter = self[word] = chr(0xE000 + len(self))
+        return letter
+
+
 def first_passages(pieces: pd.DataFrame) -> pd.DataFrame:
     """For each distinct piece, its passages that occur nowhere earlier.
 
     Input is ``(code, piece_hash, piece, id, start)`` with the place where the piece occurs
     first; output has the numbers of those passages, counted within the piece, in ``fresh``.
+    Passages whose hash occurs once are fresh. The others are compiled and located.
     """
     from ahocorasick import Automaton
 
-    letters: dict[bytes, str] = {}
-    encoded = []
-    for piece in pieces["piece"]:
-        # Letters start above the surrogates, which no string may hold.
-        encoded.append("".join([letters.setdefault(w, chr(0xE000 + len(letters))) for w in piece.split()]))
-    automaton, n = Automaton(), 0
-    for text in encoded:
-        for at in range(len(text) - WINDOW + 1):
-            if (passage := text[at : at + WINDOW]) not in automaton:
-                n += automaton.add_word(passage, n)
+    letters = _Letters()
+    texts = ["".join(map(letters.__getitem__, piece.split())) for piece in pieces["piece"]]
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    passages = lengths - WINDOW + 1
+    offsets = np.cumsum(passages) - passages
+    piece_of = np.repeat(np.arange(len(texts)), passages)
+    at = np.arange(len(piece_of)) - offsets[piece_of]
+
+    hashes = _run_hashes(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64), WINDOW)
+    hashes = hashes[(np.cumsum(lengths) - lengths)[piece_of] + at]
+    _, kind, occurrences = np.unique(hashes, return_inverse=True, return_counts=True)
+    recurring = np.flatnonzero(occurrences[kind] > 1)
+
+    automaton = Automaton()
+    for number, piece, begin in zip(recurring.tolist(), piece_of[recurring].tolist(), at[recurring].tolist()):
+        automaton.add_word(texts[piece][begin : begin + WINDOW], number)
     automaton.make_automaton()
-
-    places = list(zip(pieces["id"].tolist(), pieces["start"].tolist()))
-    first: list[tuple | None] = [None] * n
-    located = [[(passage, end - WINDOW + 1) for end, passage in automaton.iter(text)] for text in encoded]
-    for (doc_id, start), found in zip(places, located):
-        for passage, at in found:
-            place = (doc_id, start + at)
-            if first[passage] is None or place < first[passage]:
-                first[passage] = place
-    fresh = [[at for passage, at in found if first[passage] == (doc_id, start + at)] for (doc_id, start), found in zip(places, located)]
-    return pieces[["code", "piece_hash", "id", "start"]].assign(fresh=fresh)
+    found = [
+        (passage, piece, end - WINDOW + 1)
+        for piece in np.unique(piece_of[recurring]).tolist()
+        for end, passage in automaton.iter(texts[piece])
+    ]
+
+    passage, piece, begin = np.array(found, np.int64).reshape(-1, 3).T
+    places = pd.DataFrame({"id": pieces["id"].to_numpy()[piece], "start": pieces["start"].to_numpy()[piece] + begin})
+    earliest = places.assign(passage=passage).sort_values(["id", "start"]).groupby("passage")[["id", "start"]].transform("first")
+    repeated = (places != earliest.sort_index()).any(axis=1).to_numpy()
+    fresh = np.ones(len(piece_of), bool)
+    fresh[offsets[piece[repeated]] + begin[repeated]] = False
+    numbers = [np.flatnonzero(part).astype(np.int32) for part in np.split(fresh, offsets[1:])]
+    return pieces[["code", "piece_hash", "id", "start"]].assign(fresh=numbers)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
