@@ -160,12 +160,15 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for doc_id, text, repeats in zip(*(c.to_pylist() for c in batch.columns)):
             words = words_of(text.encode())
-            change = np.zeros(len(words) + 1, np.int64)
+            covered = bytearray(len(words))
             for repeat in repeats:
-                starts = np.setdiff1d(np.arange(repeat["passages"]), repeat["fresh"]) + repeat["start"]
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + WINDOW, -1)
-            kept = [w for w, covered in zip(words, np.cumsum(change[:-1]).tolist()) if not covered]
+                start, fresh = repeat["start"], set(repeat["fresh"])
+                # Passages overlap, so a piece without a fresh one is covered from end to end.
+                spans = [(at, 1) for at in range(repeat["passages"]) if at not in fresh] if fresh else [(0, repeat["passages"])]
+                for at, passages in spans:
+                    length = passages + WINDOW - 1
+                    covered[start + at : start + at + length] = b"\1" * length
+            kept = [w for w, gone in zip(words, covered) if not gone]
             out.append((doc_id, _sha256(words), len(words) - len(kept), b" ".join(kept).decode()))
         columns = [pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 4, (pa.int64(), pa.string(), pa.int64(), pa.string()))]
         yield pa.RecordBatch.from_arrays(columns, ["id", "sha256", "n_removed", "kept"])
