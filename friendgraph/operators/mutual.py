@@ -9,11 +9,10 @@ the sum over pairs of the smaller degree, O(m^1.5) for m entries
 (Chiba and Nishizeki 1985; Suri and Vassilvitskii 2011), and no row ever holds
 a whole list.
 
-Heavy users: if ``x`` is among the top-degree users, ``y`` is too, because it
-ranks above ``x``, so a heavy ``x`` has few pairs (one for each heavier user at most)
-but many entries. The expansion join salts such ``x``: its entries are spread
-over several tasks and its few pairs copied to each (see
-:func:`friendgraph.operators.skew.split_join`).
+Heavy users: the join of entries to pairs gives a row for each entry and pair of
+``x``, which can be very many where neither is. ``x`` is therefore split by that
+product: its entries are spread over several tasks and its pairs copied to each
+(see :func:`friendgraph.operators.skew.split_join`).
 """
 
 from __future__ import annotations
@@ -24,7 +23,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.operators.skew import HeavyKeys, rows_per_split, salted_join, split_join
+from friendgraph.operators.skew import HeavyKeys, rows_per_split, salted_join, split_join, top_keys
+from friendgraph.session import materialize
 
 
 def orient_pairs(pairs: DataFrame, degrees: DataFrame, heavy: HeavyKeys) -> DataFrame:
@@ -73,7 +73,8 @@ def common_neighbour_rows(
     can be hot, and those keys are salted. It may be given as a function, called
     only when some user's degree is large enough for a probe key to be hot.
     """
-    oriented = orient_pairs(pairs, degrees, heavy)
+    # Written once: the pairs are counted before they are joined.
+    oriented = materialize(orient_pairs(pairs, degrees, heavy), "oriented-pairs")
     entries = edges.select(F.col("user_id").alias("x"), F.col("friend_id").alias("common_id"))
     if sample_size is None:
         entries = entries.withColumn("weight", F.lit(1.0))
@@ -81,16 +82,22 @@ def common_neighbour_rows(
         xdeg = degrees.select(F.col("user_id").alias("x"), F.col("degree").alias("_deg"))
         entries = split_join(entries, xdeg, "x", heavy)
         rate = F.least(F.lit(1.0), F.lit(float(sample_size)) / F.col("_deg"))
-        # Same hash for every pair, so a user's sample is one consistent subset of its list.
-        unit = F.xxhash64("common_id").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+        # Users sample their lists independently, so that errors do not add up over pairs.
+        unit = F.xxhash64("x", "common_id").bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
         entries = entries.where(unit < rate).select("x", "common_id", (F.lit(1.0) / rate).alias("weight"))
-    expanded = split_join(entries, oriented, "x", heavy)
+    expanded = split_join(entries, oriented, "x", _heavy_by_output(oriented, sample_size))
     probe = edges.select(F.col("user_id").alias("y"), F.col("friend_id").alias("common_id"))
     hot = hot_probe_keys(heavy, heavy_listed, rows_per_split(edges)) if heavy_listed is not None else []
     kept = salted_join(expanded, probe, ["y", "common_id"], hot, "left_semi", spread=["user_a", "user_b"])
     return kept.select("user_a", "user_b", "common_id", "weight")
 
 
+def _heavy_by_output(oriented: DataFrame, sample_size: int | None) -> HeavyKeys:
+    """Users ``x`` whose entries times pairs are too many rows for one task."""
+    entries = F.col("degree_x") if sample_size is None else F.least("degree_x", F.lit(sample_size))
+    return HeavyKeys.of(top_keys(oriented.groupBy("x").agg(F.sum(entries).alias("_rows")), "x", "_rows"))
+
+
 def hot_probe_keys(
     heavy: HeavyKeys, heavy_listed: HeavyKeys | Callable[[], HeavyKeys], per_split: int
 ) -> list[tuple]:

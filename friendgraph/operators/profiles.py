@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from friendgraph.functions.dates import as_of_column, lenient_mdy_date, whole_years_between
 from friendgraph.operators.ranking import rows_at_group_max
 from friendgraph.operators.skew import HeavyKeys, heavy_keys, lookup
+from friendgraph.session import materialize
 
 
 def latest_profiles(parsed: DataFrame) -> DataFrame:
@@ -70,18 +71,19 @@ def oldest_friends(
     return lookup(top, names, "friend_id", heavy_listed).select("user_id", "friend_id", "age", "name")
 
 
-def attach_details(mutual: DataFrame, profiles: DataFrame, heavy_listed: HeavyKeys) -> DataFrame:
+def attach_details(mutual: DataFrame, profiles: DataFrame) -> DataFrame:
     """Replace ``mutual_friends`` by ``details``: ascending ``struct(user_id, name, dob_text)`` per id.
 
     Lists are exploded to rows, names attached by a skew-safe join and the
     structs re-collected per pair; a pair with no mutual friend gets ``[]``.
-    Other columns of ``mutual`` are kept. ``heavy_listed`` are the most-listed
-    ids, the ones that can be a mutual friend of very many pairs.
+    Other columns of ``mutual`` are kept. ``mutual`` is written once, to find the
+    ids that are a mutual friend of very many pairs before the join.
     """
+    mutual = materialize(mutual, "mutual-lists")
     keep = [c for c in mutual.columns if c not in ("mutual_friends",)]
     rows = mutual.select(*keep, F.explode_outer("mutual_friends").alias("friend_id"))
     dim = profiles.select(F.col("user_id").alias("friend_id"), "name", "dob_text")
-    named = lookup(rows, dim, "friend_id", heavy_listed)
+    named = lookup(rows, dim, "friend_id")
     entry = F.when(
         F.col("friend_id").isNotNull(),
         F.struct(F.col("friend_id").alias("user_id"), F.col("name"), F.col("dob_text")),

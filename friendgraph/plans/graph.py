@@ -138,8 +138,8 @@ WHERE mutual_count = (SELECT max(mutual_count) FROM parsed)"""
 
 def friend_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many users have each number of distinct friends."""
-    a = friend_graph(spark, tables_dir).adjacency
-    return a.groupBy("friend_count").agg(F.count(F.lit(1)).alias("users"))
+    counts = adj.out_degrees(friend_graph(spark, tables_dir).edges).withColumnRenamed("degree", "friend_count")
+    return counts.groupBy("friend_count").agg(F.count(F.lit(1)).alias("users"))
 
 
 FRIEND_COUNT_DISTRIBUTION_SQL = FRIEND_GRAPH_VIEWS + """
@@ -148,8 +148,7 @@ SELECT friend_count, count(*) AS users FROM adj GROUP BY friend_count"""
 
 def most_connected_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users with the most distinct friends, ties kept."""
-    a = friend_graph(spark, tables_dir).adjacency
-    return rows_at_max(a.select("user_id", "friend_count"), "friend_count")
+    return rows_at_max(friend_graph(spark, tables_dir).degrees.withColumnRenamed("degree", "friend_count"), "friend_count")
 
 
 MOST_CONNECTED_USERS_SQL = FRIEND_GRAPH_VIEWS + """

@@ -123,20 +123,45 @@ def test_percentiles_rank_within_one_percent(spark):
         assert any(abs(r - row.p * n) <= 0.01 * n for r in ranks)
 
 
+def hub_graph(spark):
+    """A made-up graph of 12 users who are all friends and each have most of 6,000 others as friends."""
+    rng = random.Random(5)
+    friends = {hub: set(range(12)) - {hub} | {u for u in range(12, 6012) if rng.random() < 0.75} for hub in range(12)}
+    for hub in range(12):
+        for user in friends[hub]:
+            friends.setdefault(user, set()).add(hub)
+    return FriendGraph(line_table(spark, [f"{u}\t{','.join(map(str, listed))}" for u, listed in friends.items()]))
+
+
+def test_users_are_split_by_the_rows_they_produce(spark):
+    # Everyone is everyone's friend: 12 entries a user, but up to 11 times as many rows to compare.
+    users = range(12)
+    lines = [f"{u}\t{','.join(str(v) for v in users)}" for u in users]
+    spark.conf.set("friendgraph.skew.rowsPerSplit", "20")
+    try:
+        counts = all_mutual_counts(FriendGraph(line_table(spark, lines)))
+        plan = counts._jdf.queryExecution().optimizedPlan().toString()
+        got = {(r.user_a, r.user_b): r.mutual_count for r in counts.collect()}
+    finally:
+        spark.conf.unset("friendgraph.skew.rowsPerSplit")
+    assert "_salt" in plan
+    assert got == {(a, b): 12 if a != b else 0 for a in users for b in users if a <= b}
+
+
 def test_sampled_mutual_counts_meet_their_error_bound(spark):
-    g = friend_graph(spark, tables_dir("sf0.01"))
+    g = hub_graph(spark)
     exact = {(r.user_a, r.user_b): r.mutual_count for r in tri.two_way_mutual_counts(g.links).collect()}
-    # A small sample size forces sampling on this small graph.
-    approx = {(r.user_a, r.user_b): r.approx_count for r in ap.approx_two_way_mutual_counts(g.links, 64).collect()}
+    estimates = ap.approx_two_way_mutual_counts(g.links, 2000)
+    approx = {(r.user_a, r.user_b): r.approx_count for r in estimates.collect()}
     assert approx.keys() == exact.keys()
-    degree = {}
-    for a, b in exact:
-        degree.setdefault(a, set()).add(b)
-        degree.setdefault(b, set()).add(a)
-    ok = sum(abs(approx[p] - exact[p]) <= 1 + 0.05 * len(degree[p[0]] | degree[p[1]]) for p in exact)
-    assert ok >= 0.9 * len(exact)
-    full = {(r.user_a, r.user_b): r.approx_count for r in ap.approx_two_way_mutual_counts(g.links).collect()}
-    assert full == {p: float(c) for p, c in exact.items()}
+    degree = {r.user_id: r.degree for r in g.degrees.collect()}
+    sampled = [p for p in exact if max(p) < 12]
+    assert any(approx[p] != exact[p] for p in sampled)
+    ok = sum(abs(approx[p] - exact[p]) <= 1 + 0.05 * max(degree[p[0]], degree[p[1]]) for p in sampled)
+    assert ok >= 0.99 * len(sampled)
+    assert all(approx[p] == exact[p] for p in exact if max(p) >= 12)
+    total = sum(exact.values()) / 3
+    assert abs(ap.approx_total_triangles(estimates).first().approx_triangles - total) <= 0.05 * total
 
 
 PLAN_QUERIES = [
