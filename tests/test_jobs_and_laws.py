@@ -88,6 +88,17 @@ def test_a_replaced_input_gives_the_new_result_in_the_same_session(spark, scratc
     assert [tuple(r) for r in graph.mutual_friend_counts(spark, scratch).collect()] == [(1, 2, 0)]
 
 
+def random_symmetric_graph(seed: int, users: int, edges: int) -> list[str]:
+    rng = random.Random(seed)
+    adj = {u: set() for u in range(users)}
+    for _ in range(edges):
+        a, b = rng.sample(range(users), 2)
+        adj[a].add(b)
+        adj[b].add(a)
+    return [f"{u}\t{','.join(str(f) for f in sorted(fs))}" for u, fs in adj.items() if fs]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
 def test_counts_sum_to_three_times_triangles_on_symmetric_graphs(spark, seed):
     g = FriendGraph(line_table(spark, random_symmetric_graph(seed, 40, 160)))
     counts = all_mutual_counts(g)
