@@ -132,18 +132,20 @@ class PassageIndex:
         if not self.items:
             return found
         gap = [b""] * (self.longest + 1)
-        stream, owners = [], []
+        stream, owners, ends = [], [], []
         for text in texts:
             words = words_of(text)
             owners.append(len(stream))
             stream += words
+            ends.append(len(stream))
             stream += gap
         words = np.fromiter(map(self.vocabulary.get, stream, repeat(0)), np.int64, len(stream))
         codes = self.run_codes(words)
         seeds = np.flatnonzero(self.may_start[codes & np.uint64((1 << 22) - 1)])
+        # Windows start within the text that holds the run; the gap keeps their ends out of the next one.
         windows = {
-            (max(0, seed - at + shift), length)
-            for seed in seeds.tolist()
+            (min(max(owners[owner], seed - at + shift), ends[owner] - 1), length)
+            for seed, owner in zip(seeds.tolist(), (np.searchsorted(owners, seeds, "right") - 1).tolist())
             for length, at, limit in self.places_of_run.get(int(codes[seed]), ())
             for shift in range(-limit, limit + 1)
         }
@@ -166,7 +168,8 @@ class PassageIndex:
                 if best is None or start > covered:
                     low = max(owners[owner], start - slack)
                     covered = start + len(self.items[item])
-                    edits, end = closest_stretch(self.items[item], words[low : covered + len(self.items[item]) + slack])
+                    high = min(ends[owner], covered + len(self.items[item]) + slack)
+                    edits, end = closest_stretch(self.items[item], words[low:high])
                     best = min(best or (edits, low + end), (edits, low + end))
             if best[0] <= slack:
                 found[owner].append({"item_id": self.item_ids[item], "edits": best[0], "item_words": len(self.items[item]), "last_word": best[1] - owners[owner]})

@@ -110,6 +110,15 @@ def test_edited_passages_are_found_and_clean_texts_are_not(spark, docs, empty):
     assert decontaminate.documents_without_passages(empty, benchmark).count() == 0
 
 
+def test_a_text_does_not_hold_what_the_next_one_begins_with():
+    item = prose(100, 25)
+    for before in ("", "one ", prose(7, 3) + " "):
+        texts = [prose(5, 60), before + item + " " + prose(6, 60), prose(8, 60), None, item]
+        found = decontaminate.PassageIndex([(1, item)]).search(texts)
+        assert [len(f) for f in found] == [0, 1, 0, 0, 1]
+        assert found[1][0]["last_word"] == len(before.split()) + 24
+
+
 def test_closest_stretch_is_the_edit_distance_to_any_part():
     rng = random.Random(4)
     for _ in range(200):
