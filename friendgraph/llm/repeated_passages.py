@@ -8,13 +8,13 @@ passage can only recur where its anchor does:
 2. Around every recurring anchor, the piece of text that holds its passages is cut out.
    Where all pieces of an anchor are the same (by 128 bits of hash), the first one is the
    first occurrence of all its passages.
-3. Pieces of the other anchors share only some passages. They are dealt to shards by
-   anchor. Each shard compiles an Aho-Corasick automaton of its recurring passages, with
-   whole words as letters, and streams its pieces through it to locate every occurrence.
+3. Pieces of the other anchors share only some passages. Each of their passages is
+   reduced to 128 bits of hash, and the first place of every hash is kept. Passages are
+   dealt by their own hash, so an anchor with many different pieces is spread.
 4. Documents lose the words of all occurrences but the first.
 
-Documents never go through automata that hold none of their passages, so the work grows
-with the text. Pieces that many documents share are reduced to one before they are dealt.
+Only passages around recurring anchors are looked at one by one, and equal ones are
+reduced to the first before they are dealt.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +35,6 @@ from friendgraph.sources.tables import load_table
 WINDOW = 20
 # Shorter runs recur by chance in ordinary prose, longer ones leave more anchors to count.
 RUN_WORDS = 10
-# Pieces of a shard, about, which bound its automaton.
-SHARD_PIECES = 20_000
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -103,71 +101,48 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "start", "passages", "code", "piece"])
 
 
-class _Letters(dict):
-    """A letter for every word, given out as words are met."""
+def passage_hashes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of 64 bits of every passage of some words."""
+    codes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64).reshape(-1, 2)
+    high, low = (_run_hashes(codes[:, k], WINDOW).view(np.int64) for k in (0, 1))
+    return high, low
 
-    def __missing__(self, word: bytes) -> str:
-        # Letters start above the surrogates, which no string may hold.
-        letter = self[word] = chr(0xE000 + len(self))
-        return letter
 
-
-def first_passages(pieces: pd.DataFrame) -> pd.DataFrame:
-    """For each distinct piece, its passages that occur nowhere earlier.
-
-    Input is ``(code, piece_hash, piece, id, start)`` with the place where the piece occurs
-    first; output has the numbers of those passages, counted within the piece, in ``fresh``.
-    Passages whose hash occurs once are fresh. The others are compiled and located.
-    """
-    from ahocorasick import Automaton
-
-    letters = _Letters()
-    texts = ["".join(map(letters.__getitem__, piece.split())) for piece in pieces["piece"]]
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    passages = lengths - WINDOW + 1
-    offsets = np.cumsum(passages) - passages
-    piece_of = np.repeat(np.arange(len(texts)), passages)
-    at = np.arange(len(piece_of)) - offsets[piece_of]
-
-    hashes = _run_hashes(np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64), WINDOW)
-    hashes = hashes[(np.cumsum(lengths) - lengths)[piece_of] + at]
-    _, kind, occurrences = np.unique(hashes, return_inverse=True, return_counts=True)
-    recurring = np.flatnonzero(occurrences[kind] > 1)
-
-    automaton = Automaton()
-    for number, piece, begin in zip(recurring.tolist(), piece_of[recurring].tolist(), at[recurring].tolist()):
-        automaton.add_word(texts[piece][begin : begin + WINDOW], number)
-    automaton.make_automaton()
-    found = [
-        (passage, piece, end - WINDOW + 1)
-        for piece in np.unique(piece_of[recurring]).tolist()
-        for end, passage in automaton.iter(texts[piece])
-    ]
-
-    passage, piece, begin = np.array(found, np.int64).reshape(-1, 3).T
-    places = pd.DataFrame({"id": pieces["id"].to_numpy()[piece], "start": pieces["start"].to_numpy()[piece] + begin})
-    earliest = places.assign(passage=passage).sort_values(["id", "start"]).groupby("passage")[["id", "start"]].transform("first")
-    repeated = (places != earliest.sort_index()).any(axis=1).to_numpy()
-    fresh = np.ones(len(piece_of), bool)
-    fresh[offsets[piece[repeated]] + begin[repeated]] = False
-    numbers = [np.flatnonzero(part).astype(np.int32) for part in np.split(fresh, offsets[1:])]
-    return pieces[["code", "piece_hash", "id", "start"]].assign(fresh=numbers)
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages of documents ``(id, text, pieces)`` in those pieces that are not the same everywhere."""
+    for batch in batches:
+        for first in range(0, len(batch), 200):
+            ids, starts, high, low = [], [], [], []
+            for doc_id, text, pieces in zip(*(c.to_pylist() for c in batch.slice(first, 200).columns)):
+                words = words_of(text.encode())
+                wanted = np.zeros(len(words), bool)
+                for piece in pieces:
+                    if not piece["same"]:
+                        wanted[piece["start"] : piece["start"] + piece["passages"]] = True
+                at = np.flatnonzero(wanted[: max(0, len(words) - WINDOW + 1)])
+                if len(at):
+                    hashes = passage_hashes(words)
+                    ids.append(np.full(len(at), doc_id, np.int64))
+                    starts.append(at.astype(np.int32))
+                    high.append(hashes[0][at])
+                    low.append(hashes[1][at])
+            if ids:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (high, low, ids, starts)], ["high", "low", "id", "start"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents ``(id, text, repeats)`` without the words of the passages in ``repeats``."""
+    """Documents ``(id, text, pieces, fresh)`` without the words of their pieces' passages, but for those that start in ``fresh``."""
     for batch in batches:
         out = []
-        for doc_id, text, repeats in zip(*(c.to_pylist() for c in batch.columns)):
-            words = words_of(text.encode())
+        for doc_id, text, pieces, fresh in zip(*(c.to_pylist() for c in batch.columns)):
+            words, fresh = words_of(text.encode()), set(fresh)
             covered = bytearray(len(words))
-            for repeat in repeats:
-                start, fresh = repeat["start"], set(repeat["fresh"])
-                # Passages overlap, so a piece without a fresh one is covered from end to end.
-                spans = [(at, 1) for at in range(repeat["passages"]) if at not in fresh] if fresh else [(0, repeat["passages"])]
-                for at, passages in spans:
-                    length = passages + WINDOW - 1
-                    covered[start + at : start + at + length] = b"\1" * length
+            for piece in pieces:
+                start, passages = piece["start"], piece["passages"]
+                # Passages overlap, so a piece that is the same everywhere is covered from end to end.
+                spans = [(start, passages)] if piece["same"] else [(at, 1) for at in range(start, start + passages) if at not in fresh]
+                for at, n in spans:
+                    covered[at : at + n + WINDOW - 1] = b"\1" * (n + WINDOW - 1)
             kept = [w for w, gone in zip(words, covered) if not gone]
             out.append((doc_id, _sha256(words), len(words) - len(kept), b" ".join(kept).decode()))
         columns = [pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 4, (pa.int64(), pa.string(), pa.int64(), pa.string()))]
@@ -196,29 +171,21 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     cut = cut.withColumn("piece_hash", F.xxhash64("piece"))
     pieces = materialize(cut.drop("piece"), "passage-pieces", "zstd")
 
-    firsts = pieces.groupBy("code", "piece_hash").agg(F.min(F.struct("id", "start")).alias("first"), F.max("passages").alias("passages"))
-    kinds = pieces.groupBy("code").agg((F.min("piece_hash") == F.max("piece_hash")).alias("same"))
-    whole = firsts.join(kinds.where("same"), "code").select(
-        "code", "piece_hash", "first", F.sequence(F.lit(0), F.col("passages") - 1).alias("fresh")
-    )
-
-    # Only pieces that differ are cut once more, with their texts.
-    differing = pieces.join(kinds.where("not same"), "code").groupBy("id").agg(F.collect_set("code").alias("codes"))
-    cut = texts.drop("codes").join(differing, "id").select("id", "text", "codes")
-    cut = cut.mapInArrow(_cut, "id bigint, start int, passages int, code bigint, piece binary").withColumn("piece_hash", F.xxhash64("piece"))
-    distinct = cut.groupBy("code", "piece_hash", "piece").agg(F.min(F.struct("id", "start")).alias("first"))
-    shards = max(1, pieces.count() // SHARD_PIECES)
-    located = (
-        distinct.select("code", "piece_hash", "piece", "first.id", "first.start")
-        .groupBy(F.pmod("code", F.lit(shards)))
-        .applyInPandas(first_passages, "code bigint, piece_hash bigint, id bigint, start int, fresh array<int>")
-    )
-    located = located.select("code", "piece_hash", F.struct("id", "start").alias("first"), "fresh").union(whole)
-    placed = pieces.join(located, ["code", "piece_hash"])
-    fresh = F.when(F.struct("id", "start") == F.col("first"), F.col("fresh")).otherwise(F.array().cast("array<int>"))
-    repeats = placed.withColumn("fresh", fresh).where(F.size("fresh") < F.col("passages"))
-    repeats = repeats.groupBy("id").agg(F.collect_list(F.struct("start", "passages", "fresh")).alias("repeats"))
-    changed = texts.select("id", "text").join(repeats, "id").mapInArrow(_remove, "id bigint, sha256 string, n_removed bigint, kept string")
+    place = F.struct("id", "start")
+    kinds = pieces.groupBy("code").agg((F.min("piece_hash") == F.max("piece_hash")).alias("same"), F.min(place).alias("first"))
+    # The first of pieces that are all the same stays as it is.
+    suspect = pieces.join(kinds, "code").where(~F.col("same") | (place != F.col("first")))
+    suspect = suspect.groupBy("id").agg(F.collect_set(F.struct("start", "passages", "same")).alias("pieces"))
+    suspect = materialize(suspect, "suspect-pieces", "zstd")
+
+    differing = texts.join(suspect.where(F.exists("pieces", lambda p: ~p["same"])), "id")
+    passages = differing.select("id", "text", "pieces").mapInArrow(_passages, "high bigint, low bigint, id bigint, start int")
+    firsts = passages.groupBy("high", "low").agg(F.min(place).alias("first"))
+    firsts = firsts.groupBy("first.id").agg(F.collect_list("first.start").alias("fresh"))
+    fresh = F.coalesce("fresh", F.array().cast("array<int>"))
+    passages_of = F.aggregate("pieces", F.lit(0), lambda n, piece: n + piece["passages"])
+    repeats = suspect.join(firsts, "id", "left").withColumn("fresh", fresh).where(F.size("fresh") < passages_of)
+    changed = texts.join(repeats, "id").select("id", "text", "pieces", "fresh").mapInArrow(_remove, "id bigint, sha256 string, n_removed bigint, kept string")
     return survey.drop("codes"), changed
 
 

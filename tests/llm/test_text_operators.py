@@ -165,6 +165,17 @@ def test_only_the_first_of_repeated_passages_stays(docs, empty):
     assert survey.count() == changed.count() == 0
 
 
+def test_a_line_between_many_different_neighbours_is_spread(spark):
+    """Passages around one common line are dealt by themselves, and those that recur are still found."""
+    line = prose(50, 12)
+    texts = [f"{prose(1000 + i % 290, 15)} {line} {prose(2000 + i % 290, 15)}" for i in range(300)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    _, changed = repeated_passages.remove_repeated_passages(df)
+    assert {r.id: r.kept for r in changed.collect() if r.n_removed} == {i: "" for i in range(290, 300)}
+    plan = changed._jdf.queryExecution().toString()
+    assert "FlatMapGroups" not in plan and "hashpartitioning(high" in plan
+
+
 def test_winnowing_chooses_the_rightmost_smallest_hash_of_each_window(spark, docs):
     prints = docs.select("doc_id", "text", winnowing.fingerprint(F.col("text")).alias("p"))
     rows = {r.doc_id: r for r in prints.select("*", winnowing.positions(F.col("p")).alias("at"), winnowing.hashes(F.col("p")).alias("h")).collect()}
