@@ -8,6 +8,7 @@ so a lost executor costs part of one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from friendgraph.llm.decontaminate import documents_without_passages
 from friendgraph.llm.language import documents_with_language
@@ -34,13 +35,22 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat documents of small sources until all sources have their target share."""
-    return mix_sources(docs).select(*docs.columns)
+    """Interleave the sources, repeating documents of small ones until all have their target share.
+
+    Rows are in the order of the mixture, which the written files keep.
+    """
+    return mix_sources(docs).orderBy("mix_position").select(*docs.columns)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write token files and return each document's place and checksum in them."""
-    return token_digests(docs, default_tokenizer_file())
+    """Write token files and return each document's place and checksum in them.
+
+    ``docs`` is read from Parquet files, and the token files keep the order of its rows there.
+    """
+    # File names are numbered in order; beyond 99,999 the numbers grow longer.
+    name = F.col("_metadata.file_name")
+    place = F.struct(F.length(name).alias("length"), name.alias("name"), F.col("_metadata.row_index").alias("row"))
+    return token_digests(docs.withColumn("_place", place), default_tokenizer_file(), order_col="_place")
 
 
 STAGES = [

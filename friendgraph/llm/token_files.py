@@ -13,7 +13,8 @@ store that Spark reaches can hold it:
               ``n_tokens``, ``control`` and ``data`` (the two streams)
 ``ranks``     ``token_id`` of each ``rank``
 
-Documents are in ascending id order over ``part`` and ``start``.
+Over ``part`` and ``start``, documents are in the order they were written in: by
+ascending id, unless another order is asked for.
 """
 
 from __future__ import annotations
@@ -172,11 +173,12 @@ def write_token_files(
     id_col: str = "doc_id",
     text_col: str = "text",
     end_id: int = END_ID,
+    order_col: str | None = None,
 ) -> None:
-    """Tokenize ``docs`` and write them to the new folder ``path`` in ascending id order.
+    """Tokenize ``docs`` and write them to the new folder ``path`` in ascending order of ``order_col``, by default the id.
 
     Each document ends with ``end_id``. Null and empty texts are that id alone;
-    rows without an id come first; rows that share an id follow each other. The
+    by default, rows without an id come first and rows that share an id follow each other. The
     tokenizer must drop white space and not join words (see :class:`WordTokenizer`).
     """
     from tokenizers import Tokenizer
@@ -188,8 +190,10 @@ def write_token_files(
     dtype = "<u2" if vocabulary <= 1 << 16 else "<u4"
     shared = spark.sparkContext.broadcast(definition)
 
-    ordered = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    ordered = ordered.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
+    own_id = F.col(id_col).cast("bigint")
+    place = F.col(order_col) if order_col else own_id
+    ordered = docs.select(own_id.alias("id"), F.col(text_col).alias("text"), place.alias("place"))
+    ordered = ordered.repartitionByRange("place").sortWithinPartitions("place", "id", F.xxhash64("text")).select("id", "text")
     raw = materialize(ordered.mapInArrow(_to_blocks(shared, dtype, end_id), RAW_BLOCKS_DDL), "token-blocks", compression="zstd")
 
     # At most one row for each id of the vocabulary.
@@ -246,14 +250,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def token_digests(docs: DataFrame, tokenizer_file: str, order_col: str | None = None) -> DataFrame:
     """Write ``docs`` as token files, read them back and return ``(doc_id, start, n_tokens, ids_crc32)``.
 
     The files go to a folder of this run under the shared work folder.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "token-files")
-    write_token_files(docs, path, tokenizer_file)
+    write_token_files(docs, path, tokenizer_file, order_col=order_col)
     delete_at_end(spark, path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from conftest import tables_dir
 from friendgraph.llm import chat, mixing
+from friendgraph.session import materialize
 
 
 def test_rendered_chats_read_back_as_they_were(spark):
@@ -42,6 +43,14 @@ def test_every_source_keeps_within_a_block_of_its_share(spark):
     assert mixing.mix_sources(df.limit(0)).count() == 0
 
 
+def test_token_files_keep_the_order_of_the_mixture(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "a" if i < 60 else "b") for i in range(90)], "doc_id bigint, text string, source string")
+    mixed = [r.doc_id for r in mixing.mix_sources(docs).orderBy("mix_position").collect()]
+    written = materialize(corpus_pipeline.source_mixing(spark, docs, ""), "mixed")
+    found = corpus_pipeline.token_files(spark, written, "").orderBy("start").collect()
+    assert [r.doc_id for r in found] == mixed != sorted(mixed)
+
+
 def test_pipeline_runs_from_documents_to_token_files(spark):
     found = corpus_pipeline.run(spark, tables_dir("sf0.001"))
     assert found.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and found.count() > 100
