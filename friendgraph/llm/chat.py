@@ -1,9 +1,9 @@
 r"""Render conversations as training text that can be read back exactly.
 
 A conversation is ``<s>`` and then, for each turn, ``[INST]role[/INST]text</s>``. The
-reader splits at these control strings and nothing else. Every turn is rendered as it
-is, read back and compared with its source; if they differ, the control strings in it
-are escaped and the turn is rendered anew. Escaping puts one more backslash behind the
+reader splits at these control strings and nothing else, and takes none inside a role or
+text. Every turn is rendered as it is, read back and compared with its source; if they
+differ, the control strings in it are escaped and the turn is rendered anew. Escaping puts one more backslash behind the
 bracket (``[INST]`` becomes ``[\INST]`` and ``[\INST]`` becomes ``[\\INST]``), so one
 round makes any text identical; a turn that still differed would fail the job.
 """
@@ -32,14 +32,18 @@ def _header(role: Column) -> Column:
 
 
 def parse_chat(formatted: Column) -> Column:
-    """Turns ``array<struct<role, text>>`` of a rendered conversation."""
+    """Turns ``array<struct<role, text>>`` of a rendered conversation.
+
+    A role or text that holds a control string as it is can't be told from a marker and is null.
+    """
+    strict = lambda part: F.when(~part.rlike(r"</?s>|\[/?INST\]"), unescape(part))
     literal = lambda s: r"\Q" + s + r"\E"
     turns = F.split(F.substring(formatted, len(START) + 1, 2**31 - 1), literal(END))
     read = lambda turn: F.transform(
         F.array(F.split(turn, literal(TEXT), 2)),
         lambda parts: F.struct(
-            unescape(F.substring(F.get(parts, F.lit(0)), len(ROLE) + 1, 2**31 - 1)).alias("role"),
-            unescape(F.coalesce(F.get(parts, F.lit(1)), F.lit(""))).alias("text"),
+            strict(F.substring(F.get(parts, F.lit(0)), len(ROLE) + 1, 2**31 - 1)).alias("role"),
+            strict(F.coalesce(F.get(parts, F.lit(1)), F.lit(""))).alias("text"),
         ),
     )[0]
     # What follows the last end marker is empty.
@@ -59,7 +63,7 @@ def format_conversations(
     """
     role, text = F.coalesce(role_col, F.lit("")), F.coalesce(text_col, F.lit(""))
     rendered = lambda r, t: F.concat(F.lit(START), _header(r), t, F.lit(END))
-    same = lambda r, t: parse_chat(rendered(r, t)) == F.array(F.struct(role.alias("role"), text.alias("text")))
+    same = lambda r, t: parse_chat(rendered(r, t)).eqNullSafe(F.array(F.struct(role.alias("role"), text.alias("text"))))
     plain = turns.select(conv_col, F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"), same(role, text).alias("plain"))
 
     role, text = F.col("role"), F.col("text")

@@ -26,6 +26,15 @@ def test_rendered_chats_read_back_as_they_were(spark):
     assert chat.format_conversations(df.limit(0)).count() == 0
 
 
+def test_every_control_string_in_a_text_is_escaped(spark):
+    controls = [chat.START, chat.ROLE, chat.TEXT, chat.END]
+    turns = [(2 * i + k, 0, *(("user", f"a {c} b"), (c, "a"))[k]) for i, c in enumerate(controls) for k in (0, 1)]
+    df = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+    rows = chat.format_conversations(df).select("*", chat.parse_chat(F.col("formatted")).alias("read")).collect()
+    assert {(r.conv_id, 0, *r.read[0]) for r in rows} == set(turns)
+    assert all(r.formatted.count(c) == 1 for r in rows for c in controls)
+
+
 def test_every_source_keeps_within_a_block_of_its_share(spark):
     sizes = {"a": 90, "b": 30, None: 7, "only": 1}
     docs = [(i, s) for s, n in sizes.items() for i in range(n)]
