@@ -1,7 +1,8 @@
 """Find passages of benchmark items in documents, allowing for edits.
 
-Texts are compared as words, lower-cased and without ASCII punctuation. An item occurs
-in a document if some stretch of it is within 0.2 edits a word of the item.
+Texts are compared as words, lower-cased and without ASCII punctuation. In scripts written
+without spaces, every character is a word. An item occurs in a document if some stretch of
+it is within 0.2 edits a word of the item; items of fewer than five words occur as they are.
 
 Windows as long as an item are embedded by a CGK random walk: at each step the word
 under the cursor is written out, and a random bit drawn for that step and word says
@@ -17,6 +18,8 @@ some run is left unbroken, so no match is lost.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 import uuid
 from collections import defaultdict
 from itertools import repeat
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from friendgraph.sources.tables import load_table
 
 EDITS_PER_WORD = 0.2
-# Shorter items are ordinary phrases and are not searched.
+# Shorter items leave no room for an edit and are looked up word for word.
 LEAST_WORDS = 5
 # Items searched at a time, which bounds what is sent to every task.
 BLOCK_ITEMS = 20_000
@@ -42,8 +45,19 @@ SEED = 7
 _PUNCTUATION = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_MARKS = "".join(c for c in map(chr, range(0x0E00, 0x3100)) if unicodedata.category(c)[0] == "M")
+_CHARACTER = re.compile(f"[{_UNSPACED}][{_MARKS}]*")
+_WIDE_PUNCTUATION = re.compile("[\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
 def words_of(text: str | None) -> list[bytes]:
-    return text.lower().encode().translate(_PUNCTUATION).split() if text else []
+    if not text:
+        return []
+    if not text.isascii() and _CHARACTER.search(text):
+        text = _CHARACTER.sub(r" \g<0> ", _WIDE_PUNCTUATION.sub(" ", text))
+    return text.lower().encode().translate(_PUNCTUATION).split()
 
 
 def closest_stretch(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
@@ -71,20 +85,33 @@ class PassageIndex:
     """Benchmark items by the keys of their embeddings."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        texts = [(item_id, words) for item_id, text in items if len(words := words_of(text)) >= LEAST_WORDS]
+        split = [(item_id, words) for item_id, text in items if (words := words_of(text))]
+        texts = [(item_id, words) for item_id, words in split if len(words) >= LEAST_WORDS]
         self.item_ids = [item_id for item_id, _ in texts]
         self.vocabulary = {word: i + 1 for i, word in enumerate(sorted({w for _, words in texts for w in words}))}
         self.items = [np.array([self.vocabulary[w] for w in words]) for _, words in texts]
+        self.longest = max(map(len, self.items), default=0)
+
+        phrases: dict[tuple[int, ...], list[int]] = defaultdict(list)
+        for item_id, words in split:
+            if len(words) < LEAST_WORDS:
+                phrases[tuple(self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words)].append(item_id)
+        # For each length, the phrases in the order of their codes, with the items that they are.
+        self.phrases = []
+        for n in sorted(set(map(len, phrases))):
+            own = np.array([p for p in phrases if len(p) == n])
+            codes = self.run_codes(own.ravel(), n)[::n]
+            order = np.argsort(codes)
+            self.phrases.append((codes[order], own[order], [phrases[tuple(p)] for p in own[order].tolist()]))
         if not self.items:
             return
         self.limits = [int(len(item) * EDITS_PER_WORD) for item in self.items]
-        self.longest = max(map(len, self.items))
 
         # Runs that edits leave unbroken, and for each the items' lengths, its place in them and their edit limits.
         self.run = min(-(-(len(i) - k) // (k + 1)) for i, k in zip(self.items, self.limits))
         places_of_run: dict[int, set[tuple[int, int, int]]] = defaultdict(set)
         for item, limit in zip(self.items, self.limits):
-            for at, code in enumerate(self.run_codes(item).tolist()):
+            for at, code in enumerate(self.run_codes(item, self.run).tolist()):
                 places_of_run[code].add((len(item), at, limit))
         self.places_of_run = dict(places_of_run)
         self.may_start = np.zeros(1 << 22, bool)
@@ -104,10 +131,10 @@ class PassageIndex:
             for i, key in enumerate(self.embedding_keys(padded, lengths, r).tolist()):
                 found[key].append(i)
 
-    def run_codes(self, words: np.ndarray) -> np.ndarray:
-        """A hash of each run of ``self.run`` words."""
-        code = np.zeros(max(0, len(words) - self.run + 1), np.uint64)
-        for k in range(self.run):
+    def run_codes(self, words: np.ndarray, length: int) -> np.ndarray:
+        """A hash of each run of ``length`` words."""
+        code = np.zeros(max(0, len(words) - length + 1), np.uint64)
+        for k in range(length):
             code = (code ^ words[k : k + len(code)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
             code ^= code >> np.uint64(29)
         return code
@@ -126,10 +153,23 @@ class PassageIndex:
             cursor += self.steps[r, step, word & 4095]
         return key
 
+    def add_phrases(self, words: np.ndarray, owners: list[int], found: list[list[dict]]) -> None:
+        """Add the first place of each short item in each text to ``found``."""
+        for codes, phrases, item_ids in self.phrases:
+            n = phrases.shape[1]
+            runs = self.run_codes(words, n)
+            which = np.minimum(np.searchsorted(codes, runs), len(codes) - 1)
+            at = np.flatnonzero(codes[which] == runs)
+            at = at[(words[at[:, None] + np.arange(n)] == phrases[which[at]]).all(axis=1)]
+            owner = np.searchsorted(owners, at, "right") - 1
+            for i in np.unique(owner * len(codes) + which[at], return_index=True)[1].tolist():
+                last = int(at[i]) + n - 1 - owners[owner[i]]
+                found[owner[i]] += [{"item_id": x, "edits": 0, "item_words": n, "last_word": last} for x in item_ids[which[at[i]]]]
+
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """Items that occur in each text, with their edits and the word that ends them."""
         found: list[list[dict]] = [[] for _ in texts]
-        if not self.items:
+        if not self.items and not self.phrases:
             return found
         gap = [b""] * (self.longest + 1)
         stream, owners, ends = [], [], []
@@ -140,7 +180,10 @@ class PassageIndex:
             ends.append(len(stream))
             stream += gap
         words = np.fromiter(map(self.vocabulary.get, stream, repeat(0)), np.int64, len(stream))
-        codes = self.run_codes(words)
+        self.add_phrases(words, owners, found)
+        if not self.items:
+            return found
+        codes = self.run_codes(words, self.run)
         seeds = np.flatnonzero(self.may_start[codes & np.uint64((1 << 22) - 1)])
         # Windows start within the text that holds the run; the gap keeps their ends out of the next one.
         windows = {
@@ -200,8 +243,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
 
     An entry has ``item_id``, ``edits``, ``item_words`` and ``last_word`` (where the closest
     stretch ends, counted in words from 0). ``benchmark`` is ``(item_id, text)``; it is
-    taken in blocks of bounded size. Null and empty texts hold nothing; items without
-    text or with fewer than five words are not searched.
+    taken in blocks of bounded size. Null and empty texts hold nothing, and items without
+    words occur nowhere.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("bigint").alias("item_id"), "text")
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))

@@ -119,6 +119,16 @@ def test_a_text_does_not_hold_what_the_next_one_begins_with():
         assert found[1][0]["last_word"] == len(before.split()) + 24
 
 
+def test_short_items_and_scripts_without_spaces_are_searched():
+    chinese, thai = "河水从高山上流下来经过三个村庄最后进入大海", "แม่น้ำไหลลงมาจากภูเขาสูง"
+    items = [(1, chinese), (2, thai), (3, "Ban kon"), (4, "lirim"), (5, "!?"), (6, "ban, kon")]
+    texts = ["天气很好。" + chinese.replace("三", "五") + "，我们回家。", "ก่อน" + thai + "หลัง", "x ban kon ban kon", "ban", "kon LIRIM.", "天气很好"]
+    for own in (items, items[2:]):
+        found = [sorted((f["item_id"], f["edits"], f["last_word"]) for f in text) for text in decontaminate.PassageIndex(own).search(texts)]
+        assert found[2:] == [[(3, 0, 2), (6, 0, 2)], [], [(4, 0, 1)], []]
+        assert [[f[:2] for f in text] for text in found[:2]] == ([[(1, 1)], [(2, 0)]] if own is items else [[], []])
+
+
 def test_closest_stretch_is_the_edit_distance_to_any_part():
     rng = random.Random(4)
     for _ in range(200):
