@@ -1,11 +1,8 @@
 """Keeping stored tables current as new deliveries of lines arrive.
 
-A stored table is a folder of versioned Parquet snapshots, ``v=1``, ``v=2``,
-... A version counts once Spark has committed it (its ``_SUCCESS`` marker is
-written), so a run stopped mid-write leaves the previous version current.
-Each upsert reads the current version, merges the delivery by key - only the
-keys the delivery touches are recomputed - and commits the next version.
-Reading the committed snapshot back also cuts the lineage between deliveries.
+Each upsert merges a delivery by key into a stored table. Only the buckets that hold a
+delivered key are read and replaced (see :mod:`friendgraph.plans.stored_table`).
+Reading the committed table back also cuts the lineage between deliveries.
 
 Every upsert is idempotent: adjacency merges are set unions, profiles keep
 the greatest line_id, and counts are recomputed from the stored lists, so
@@ -20,7 +17,6 @@ therefore mended by applying its delivery again.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,60 +24,41 @@ from pyspark.sql import functions as F
 from friendgraph.operators import adjacency as adj
 from friendgraph.operators import profiles as prof
 from friendgraph.operators.mutual import common_neighbour_rows, mutual_counts, with_zero_counts
+from friendgraph.plans.stored_table import StoredTable
+from friendgraph.session import materialize
 from friendgraph.sources.friend_lines import friend_tokens, rejected_friend_lines
 from friendgraph.sources.profile_lines import parse_profile_lines, rejected_profile_lines
 
-ADJACENCY_SCHEMA = "user_id bigint, friends array<bigint>, friend_count bigint"
-PROFILE_SCHEMA = "user_id bigint, name string, dob_text string, line_id bigint"
-COUNTS_SCHEMA = "user_a bigint, user_b bigint, mutual_count bigint"
-AGES_SCHEMA = "user_id bigint, max_friend_age int"
-
-_VERSION = re.compile(r"/v=(\d+)/_SUCCESS$")
-
-
-class SnapshotTable:
-    """A stored table kept as committed, versioned Parquet snapshots under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-    def versions(self) -> list[int]:
-        """Committed version numbers, ascending (a listing of the store folder only)."""
-        fs, jvm = self._fs()
-        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/v=*/_SUCCESS"))
-        numbers = []
-        for status in found or []:
-            m = _VERSION.search(status.getPath().toString())
-            if m:
-                numbers.append(int(m.group(1)))
-        return sorted(numbers)
-
-    def current(self) -> DataFrame:
-        """The latest committed snapshot, or an empty frame of the table's schema."""
-        versions = self.versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]}")
-
-    def commit(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return it read back from storage."""
-        versions = self.versions()
-        nxt = (versions[-1] if versions else 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
-        return self.current()
+
+
+def adjacency_table(spark: SparkSession, store: str) -> StoredTable:
+    return StoredTable(spark, f"{store}/adjacency", "user_id bigint, friends array<bigint>, friend_count bigint")
+
+
+def profiles_table(spark: SparkSession, store: str) -> StoredTable:
+    return StoredTable(spark, f"{store}/profiles", "user_id bigint, name string, dob_text string, line_id bigint")
+
+
+def counts_table(spark: SparkSession, store: str) -> StoredTable:
+    return StoredTable(spark, f"{store}/counts", "user_a bigint, user_b bigint, mutual_count bigint", ("user_a", "user_b"))
+
+
+def oldest_ages_table(spark: SparkSession, store: str) -> StoredTable:
+    return StoredTable(spark, f"{store}/oldest_friend_age", "user_id bigint, max_friend_age int")
 
 
 def _quarantine(store: str, kind: str, rejected: DataFrame, delivery_id: int) -> None:
     rejected.write.mode("overwrite").parquet(f"{store}/rejected/kind={kind}/delivery={int(delivery_id)}")
 
 
+def replace_rows(table: StoredTable, fresh: DataFrame) -> DataFrame:
+    """Put ``fresh`` in place of the stored rows with the same keys; returns the new table."""
+    fresh = materialize(fresh, "fresh-rows")
+    touched = table.buckets_of(fresh)
+    kept = table.current(touched).join(fresh.select(*table.key), list(table.key), "left_anti")
+    return table.replace(kept.unionByName(fresh), touched)
+
+
 def merge_adjacency_delivery(current: DataFrame, new_edges: DataFrame) -> DataFrame:
     """Stored adjacency with ``new_edges`` added; users the delivery does not touch pass unchanged."""
     touched = new_edges.select("user_id").distinct()
@@ -95,10 +72,11 @@ def merge_adjacency_delivery(current: DataFrame, new_edges: DataFrame) -> DataFr
 
 def upsert_merged_adjacency(spark: SparkSession, store: str, delivery: DataFrame, delivery_id: int) -> DataFrame:
     """Merge one delivery of friend-list lines into the stored adjacency at ``store``; returns the new table."""
-    table = SnapshotTable(spark, f"{store}/adjacency", ADJACENCY_SCHEMA)
+    table = adjacency_table(spark, store)
     _quarantine(store, "friend_lines", rejected_friend_lines(delivery), delivery_id)
-    new_edges = adj.merged_edges(friend_tokens(delivery))
-    return table.commit(merge_adjacency_delivery(table.current(), new_edges))
+    new_edges = materialize(adj.merged_edges(friend_tokens(delivery)), "delivered-edges")
+    touched = table.buckets_of(new_edges)
+    return table.replace(merge_adjacency_delivery(table.current(touched), new_edges), touched)
 
 
 def merge_profile_delivery(current: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -115,9 +93,11 @@ def merge_profile_delivery(current: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def upsert_latest_profiles(spark: SparkSession, store: str, delivery: DataFrame, delivery_id: int) -> DataFrame:
     """Merge one delivery of profile lines into the stored profiles at ``store``; returns the new table."""
-    table = SnapshotTable(spark, f"{store}/profiles", PROFILE_SCHEMA)
+    table = profiles_table(spark, store)
     _quarantine(store, "profile_lines", rejected_profile_lines(delivery), delivery_id)
-    return table.commit(merge_profile_delivery(table.current(), parse_profile_lines(delivery)))
+    parsed = materialize(parse_profile_lines(delivery), "delivered-profiles")
+    touched = table.buckets_of(parsed)
+    return table.replace(merge_profile_delivery(table.current(touched), parsed), touched)
 
 
 def delivered_users(delivery: DataFrame) -> DataFrame:
@@ -125,11 +105,10 @@ def delivered_users(delivery: DataFrame) -> DataFrame:
     return friend_tokens(delivery).select("user_id").distinct()
 
 
-def recount_pairs_of(adjacency: DataFrame, users: DataFrame, counts: DataFrame) -> DataFrame:
-    """Stored counts with every pair touching ``users`` recounted from ``adjacency``.
+def recount_pairs_of(adjacency: DataFrame, users: DataFrame) -> DataFrame:
+    """``(user_a, user_b, mutual_count)`` of every pair touching ``users``, zeros included.
 
-    A pair's count depends only on its two users' lists, so pairs away from the
-    changed users keep their stored counts; new pairs enter with their counts, 0 included.
+    A pair's count depends only on its two users' lists, so all other pairs keep theirs.
     """
     edges = adjacency.select("user_id", F.explode("friends").alias("friend_id"))
     touched = users.select("user_id").distinct()
@@ -145,26 +124,20 @@ def recount_pairs_of(adjacency: DataFrame, users: DataFrame, counts: DataFrame)
     rows = common_neighbour_rows(
         adj.two_way_pairs(links), pair_edges, degrees, heavy, heavy_listed=lambda: prof.heavy_friends(edges)
     )
-    fresh = with_zero_counts(adj.friend_pairs(links), mutual_counts(rows))
-    kept = counts.join(fresh.select("user_a", "user_b"), ["user_a", "user_b"], "left_anti")
-    return kept.unionByName(fresh)
+    return with_zero_counts(adj.friend_pairs(links), mutual_counts(rows))
 
 
 def refresh_mutual_friend_counts(spark: SparkSession, store: str, delivery: DataFrame, delivery_id: int) -> DataFrame:
     """Apply one friend-list delivery and bring the stored pair counts up to date; returns the counts."""
-    counts_table = SnapshotTable(spark, f"{store}/counts", COUNTS_SCHEMA)
     after = upsert_merged_adjacency(spark, store, delivery, delivery_id)
-    return counts_table.commit(recount_pairs_of(after, delivered_users(delivery), counts_table.current()))
+    return replace_rows(counts_table(spark, store), recount_pairs_of(after, delivered_users(delivery)))
 
 
-def recompute_oldest_ages(
-    adjacency: DataFrame, profiles: DataFrame, users: DataFrame, ages: DataFrame, as_of: dt.date | str | None
-) -> DataFrame:
-    """Stored oldest-friend ages with the rows of ``users`` recomputed from the stored lists and profiles."""
+def recompute_oldest_ages(adjacency: DataFrame, profiles: DataFrame, users: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+    """``(user_id, max_friend_age)`` of ``users``, from the stored lists and profiles."""
     touched = users.select("user_id").distinct()
     edges = adjacency.join(touched, "user_id", "left_semi").select("user_id", F.explode("friends").alias("friend_id"))
-    fresh = prof.oldest_friend_age(prof.friend_ages(edges, prof.profile_ages(profiles, as_of)))
-    return ages.join(touched, "user_id", "left_anti").unionByName(fresh)
+    return prof.oldest_friend_age(prof.friend_ages(edges, prof.profile_ages(profiles, as_of)))
 
 
 def users_listing(adjacency: DataFrame, friends: DataFrame) -> DataFrame:

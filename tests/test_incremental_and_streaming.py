@@ -6,8 +6,11 @@ Friend lists and profiles here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
+from pyspark.sql import functions as F
+
 from conftest import line_table, spark_rows
 from friendgraph.operators import profiles as prof
 from friendgraph.plans import incremental as inc
@@ -69,9 +72,8 @@ def test_counts_and_ages_recover_when_a_run_stopped_after_the_lists_were_stored(
     assert spark_rows(counts) == spark_rows(all_mutual_counts(FriendGraph(delivery)))
 
     profiles = inc.upsert_latest_profiles(spark, scratch, line_table(spark, PROFILE_LINES), 0)
-    lists = inc.SnapshotTable(spark, f"{scratch}/adjacency", inc.ADJACENCY_SCHEMA).current()
-    none = spark.createDataFrame([], inc.AGES_SCHEMA)
-    ages = inc.recompute_oldest_ages(lists, profiles, inc.delivered_users(delivery), none, AS_OF)
+    lists = inc.adjacency_table(spark, scratch).current()
+    ages = inc.recompute_oldest_ages(lists, profiles, inc.delivered_users(delivery), AS_OF)
     edges = FriendGraph(delivery).edges
     assert spark_rows(ages) == spark_rows(prof.oldest_friend_age(prof.friend_ages(edges, prof.profile_ages(profiles, AS_OF))))
     rejected = spark.read.parquet(os.path.join(scratch, "rejected")).select("kind").distinct()
@@ -88,7 +90,7 @@ def test_stream_resumes_after_a_stop_without_losing_or_repeating_lines(spark, sc
     jobs.start_mutual_friend_counts(spark, f"{landing}/*", store, checkpoint, available_now=True).awaitTermination()
     land(spark, FRIEND_LINES[:6], os.path.join(landing, "early-part"), 0)
     jobs.start_mutual_friend_counts(spark, f"{landing}/*", store, checkpoint, available_now=True).awaitTermination()
-    counts = inc.SnapshotTable(spark, os.path.join(store, "counts"), inc.COUNTS_SCHEMA).current()
+    counts = inc.counts_table(spark, store).current()
     assert spark_rows(counts) == spark_rows(all_mutual_counts(FriendGraph(line_table(spark, FRIEND_LINES))))
 
 
@@ -106,19 +108,44 @@ def test_oldest_friend_age_stream_counts_profiles_that_arrive_late(spark, scratc
     run()
     land(spark, PROFILE_LINES[5:], os.path.join(profiles, "corrections"), 5)
     run()
-    got = inc.SnapshotTable(spark, os.path.join(store, "oldest_friend_age"), inc.AGES_SCHEMA).current()
+    got = inc.oldest_ages_table(spark, store).current()
     g = FriendGraph(line_table(spark, FRIEND_LINES))
     p = Profiles(line_table(spark, PROFILE_LINES))
     expected = prof.oldest_friend_age(prof.friend_ages(g.edges, p.ages(AS_OF)))
     assert spark_rows(got) == spark_rows(expected)
 
 
-def test_a_snapshot_whose_write_never_committed_is_ignored(spark, scratch):
-    table = inc.SnapshotTable(spark, os.path.join(scratch, "table"), inc.COUNTS_SCHEMA)
-    table.commit(spark.createDataFrame([(1, 2, 3)], inc.COUNTS_SCHEMA))
-    # Simulate a run stopped mid-write: the next version exists without its commit marker.
-    unfinished = os.path.join(scratch, "table", "v=2")
-    spark.createDataFrame([(9, 9, 9)], inc.COUNTS_SCHEMA).write.parquet(unfinished)
-    os.remove(os.path.join(unfinished, "_SUCCESS"))
-    assert [tuple(r) for r in table.current().collect()] == [(1, 2, 3)]
-    assert table.versions() == [1]
+def test_merged_lists_stream_equals_the_batch_merge(spark, scratch):
+    landing, checkpoint = os.path.join(scratch, "landing"), os.path.join(scratch, "checkpoint")
+    for part, (start, end) in {"late": (6, 13), "early": (0, 6)}.items():
+        land(spark, FRIEND_LINES[start:end], os.path.join(landing, part), start)
+        jobs.start_merged_adjacency(spark, f"{landing}/*", scratch, checkpoint, available_now=True).awaitTermination()
+    expected = FriendGraph(line_table(spark, FRIEND_LINES)).adjacency
+    assert spark_rows(inc.adjacency_table(spark, scratch).current()) == spark_rows(expected)
+
+
+def test_a_version_whose_write_never_ended_is_ignored(spark, scratch):
+    table = inc.counts_table(spark, scratch)
+    row = lambda *values: spark.createDataFrame([values], table.schema)
+    table.replace(row(1, 2, 3), table.buckets_of(row(1, 2, 3)))
+    # As if a run had stopped: rows of the next version are there, and its list isn't complete.
+    row(1, 2, 9).withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(f"{table.path}/rows/commit=2")
+    row(0, 2, 0).write.parquet(f"{table.path}/versions/v=2")
+    os.remove(f"{table.path}/versions/v=2/_SUCCESS")
+    assert table.versions() == [1] and [tuple(r) for r in table.current().collect()] == [(1, 2, 3)]
+    table.replace(row(1, 2, 4), table.buckets_of(row(1, 2, 4)))
+    assert [tuple(r) for r in table.current().collect()] == [(1, 2, 4)]
+
+
+def test_an_upsert_leaves_the_files_of_untouched_buckets_alone(spark, scratch):
+    table = inc.adjacency_table(spark, scratch)
+    first = inc.upsert_merged_adjacency(spark, scratch, line_table(spark, [f"{u}\t{u + 1}" for u in range(300)]), 0)
+    before, files = table.commits(), set(first.inputFiles())
+    for i in range(3):
+        after = inc.upsert_merged_adjacency(spark, scratch, line_table(spark, [f"7\t{i}"]), i + 1)
+    [touched] = table.buckets_of(spark.createDataFrame([(7,)], "user_id bigint"))
+    assert {b for b, c in table.commits().items() if c != before[b]} == {touched}
+    assert len(set(after.inputFiles()) - files) == 1 and after.where("user_id = 7").first().friends == [0, 1, 2, 8]
+    # Of the touched bucket only the last two states are kept.
+    kept = glob.glob(f"{table.path}/rows/commit=*/bucket={touched}")
+    assert len(kept) == 2 and after.count() == 300
