@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 # Three runs of digits separated by '/', at the start of the text: month, day, year.
 MDY_PREFIX = r"^([0-9]+)/([0-9]+)/([0-9]+)"
 
-# Greater parts would lead past the year 214748, where yyyyMMdd no longer is an int; they read as null.
-_MAX_YEAR = 99_999
+# Dates are counted in days, as an int, which ends near the year 5,880,000; greater parts read as null.
+_MAX_YEAR = 5_000_000
 _MAX_MONTH_PART = 1_200_000
 _MAX_DAY_PART = 3_650_000
 
@@ -45,9 +45,9 @@ def lenient_mdy_date(text: Column | str) -> Column:
 
 
 def ymd_number(date: Column | str) -> Column:
-    """``year*10000 + month*100 + day`` of a date column, as int."""
+    """``year*10000 + month*100 + day`` of a date column, as bigint."""
     date = _col(date)
-    return F.year(date) * 10000 + F.month(date) * 100 + F.dayofmonth(date)
+    return F.year(date).cast("bigint") * 10000 + F.month(date) * 100 + F.dayofmonth(date)
 
 
 def as_of_column(as_of: dt.date | str | None) -> Column:

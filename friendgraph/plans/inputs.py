@@ -39,6 +39,12 @@ class FriendGraph:
         """The graph of the lines of ``users`` (``user_id``) alone; other lines are only checked."""
         return FriendGraph(friend_lines_of(self._token_source, users))
 
+    def entries_of(self, users: DataFrame) -> "FriendGraph":
+        """The graph of the merged entries of ``users`` alone, taken from those of this graph."""
+        part = FriendGraph(self.lines)
+        part.edges = self.edges.join(users, "user_id", "left_semi")
+        return part
+
     @cached_property
     def _token_source(self) -> DataFrame:
         cores = self.lines.sparkSession.sparkContext.defaultParallelism

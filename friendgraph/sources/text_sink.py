@@ -7,10 +7,19 @@ existing folder is refused.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def new_folder(spark: SparkSession, path: str) -> str:
+    """``path``, if nothing exists there yet; else an error, before a job does any work."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        raise AnalysisException(f"{path} exists already; results are only written to new folders")
+    return path
+
+
 def write_lines(rendered: DataFrame, path: str, order_by_key: bool = True) -> None:
     """Write the ``line`` column of ``rendered`` (with a ``key`` column) as text into a new folder.
 
