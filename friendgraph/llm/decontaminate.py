@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from friendgraph.llm.names import unused_name
 from friendgraph.sources.tables import load_table
 
 EDITS_PER_WORD = 0.2
@@ -238,8 +239,8 @@ def _occurrences(text: Column, items: list[tuple[int, str]], spark: SparkSession
     return search.asNondeterministic()(text)
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """All columns of ``docs`` with ``_passages``: the benchmark items that occur in the text.
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", result_col: str = "_passages") -> DataFrame:
+    """All columns of ``docs`` with ``result_col``: the benchmark items that occur in the text.
 
     An entry has ``item_id``, ``edits``, ``item_words`` and ``last_word`` (where the closest
     stretch ends, counted in words from 0). ``benchmark`` is ``(item_id, text)``; it is
@@ -252,12 +253,13 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         parts.append(_occurrences(F.col(text_col), sorted((r.item_id or 0, r.text) for r in own.collect()), docs.sparkSession))
-    return docs.withColumn("_passages", F.concat(*parts) if blocks > 1 else parts[0])
+    return docs.withColumn(result_col, F.concat(*parts) if blocks > 1 else parts[0])
 
 
 def documents_without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item occurs."""
-    return benchmark_passages(docs, benchmark).where(F.size("_passages") == 0).select(*docs.columns)
+    name = unused_name(docs, "_passages")
+    return benchmark_passages(docs, benchmark, result_col=name).where(F.size(name) == 0).select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from friendgraph.llm.names import unused_name
 from friendgraph.sources.tables import load_table
 
 # Labelled documents that a model learns from, about; a larger table is thinned by a hash of the id.
 SAMPLE_DOCS = 10_000
+LEAST_DOCS = 200
 # Most frequent words, and most frequent character runs, that a model keeps.
 MODEL_KEYS = 60_000
 LONGEST_RUN = 5
@@ -124,11 +126,17 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     """A model of the languages named in ``lang_col``; rows without a language or text are left out.
 
     With more than ``sample_docs`` rows, those with the lowest hashes of their id are
-    used. No labelled rows give a model without languages.
+    used, but about ``LEAST_DOCS`` at least of every language that has as many. No
+    labelled rows give a model without languages.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, sample_docs / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) <= int(share * (1 << 30))).select(lang_col, text_col)
+    # One row a language.
+    sizes = {r.lang: r.n for r in rows.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    share = min(1.0, sample_docs / max(1, sum(sizes.values())))
+    rare = {lang: min(1.0, LEAST_DOCS / n) for lang, n in sizes.items() if LEAST_DOCS / n > share}
+    shares = F.create_map(*[F.lit(x) for pair in rare.items() for x in pair]) if rare else F.lit(None).cast("map<string, double>")
+    lowest = F.coalesce(F.try_element_at(shares, F.col(lang_col)), F.lit(share)) * (1 << 30)
+    sample = rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) <= lowest).select(lang_col, text_col)
     counts = sample.mapInArrow(_count, "lang string, length int, key string, n bigint").groupBy("length", "key", "lang").agg(F.sum("n").alias("n"))
     keys = counts.groupBy("length", "key").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("counts"))
     most = lambda kind: keys.where(kind).orderBy(F.desc("total"), "length", "key").limit(MODEL_KEYS).select("length", "key", "counts")
@@ -163,13 +171,13 @@ def held_out(id_col: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(id_col.cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
 
 
-def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """All columns of ``docs`` with ``_language``, the struct of :func:`language`.
+def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", result_col: str = "_language") -> DataFrame:
+    """All columns of ``docs`` with ``result_col``, the struct of :func:`language`.
 
     The model learns from the labelled rows that are not held out.
     """
     model = learn_languages(docs.where(~held_out(F.col(id_col))), id_col, text_col, lang_col)
-    return docs.withColumn("_language", language(F.col(text_col), model, docs.sparkSession))
+    return docs.withColumn(result_col, language(F.col(text_col), model, docs.sparkSession))
 
 
 def documents_with_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
@@ -177,9 +185,10 @@ def documents_with_language(docs: DataFrame, least_score: float = 0.5) -> DataFr
 
     Rows without text or letters go. If no row is labelled, those are the only ones to go.
     """
-    found = identify_languages(docs)
-    known = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= least_score)
-    unlabelled = F.col("_language.lang_pred").isNull()
+    name = unused_name(docs, "_language")
+    found = identify_languages(docs, result_col=name)
+    known = (F.col(name)["lang_pred"] != UNDETERMINED) & (F.col(name)["score"] >= least_score)
+    unlabelled = F.col(name)["lang_pred"].isNull()
     return found.where(known | unlabelled).select(*docs.columns)
 
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from friendgraph.sources.tables import load_table
 
 ALLOW, BLOCK = "allow", "block"
-# Labelled pages that the classifier learns from, about; more are thinned by a hash of the address.
+# Labelled pages that the classifier learns from, about, and part of these that either verdict has at least.
 SAMPLE_PAGES = 20_000
+LEAST_PART = 0.1
 FEATURES = 1 << 15
 RUN_LENGTHS = (3, 4, 5)
 
@@ -73,14 +74,16 @@ def address_runs(host: Column, path: Column) -> Column:
 
 
 def judge_pages(pages: DataFrame, url_col: str = "url", rules: tuple[Rule, ...] = RULES, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """All columns of ``pages`` with ``_host``, ``_path``, ``_rule`` and ``_verdict``.
+    """All columns of ``pages`` with ``_host``, ``_path``, ``_rule`` and ``_verdict``, which replace columns of these names.
 
     ``_rule`` names the longest rule that fits, else it is null and the classifier
     decides. If the rules judge no pages, or all alike, that verdict (or allow) holds
     for the others. Null addresses are judged by their empty host and path.
     """
     host, path = host_and_path(F.col(url_col))
-    split = pages.select("*", host.alias("_host"), path.alias("_path"))
+    # Whole rows travel in one column, so that none of theirs can be taken for one of the classifier's.
+    row = F.struct(*[pages[c] for c in pages.columns if c.lower() not in ("_host", "_path", "_rule", "_verdict")])
+    split = pages.select(row.alias("row"), host.alias("_host"), path.alias("_path"))
     ruled = split.withColumn("_match", matching_rule(F.col("_host"), F.col("_path"), rules))
 
     labelled = ruled.where("_match is not null").select("_host", "_path", (F.col("_match.verdict") == ALLOW).cast("double").alias("label"))
@@ -89,13 +92,14 @@ def judge_pages(pages: DataFrame, url_col: str = "url", rules: tuple[Rule, ...]
     if len(seen) == 2:
         hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_runs", outputCol="_features")
         features = lambda df: hashing.transform(df.withColumn("_runs", address_runs(F.col("_host"), F.col("_path"))))
-        share = min(1.0, sample_pages / sum(seen.values()))
-        sample = labelled.where(F.pmod(F.xxhash64("_host", "_path"), F.lit(1 << 30)) <= int(share * (1 << 30)))
+        # Pages are drawn one by one, as few addresses can make up most of them.
+        part = {label: max(n / sum(seen.values()), LEAST_PART) for label, n in seen.items()}
+        sample = labelled.sampleBy("label", {label: min(1.0, sample_pages * part[label] / n) for label, n in seen.items()}, seed=1)
         model = LogisticRegression(featuresCol="_features", probabilityCol="_chance", predictionCol="_predicted", rawPredictionCol="_raw", maxIter=25, regParam=0.01).fit(features(sample))
         ruled = model.transform(features(ruled))
         verdict = F.when(vector_to_array("_chance")[1] >= 0.5, ALLOW).otherwise(BLOCK)
     return ruled.select(
-        *pages.columns, "_host", "_path", F.col("_match.name").alias("_rule"), F.coalesce("_match.verdict", verdict).alias("_verdict")
+        "row.*", "_host", "_path", F.col("_match.name").alias("_rule"), F.coalesce("_match.verdict", verdict).alias("_verdict")
     )
 
 
