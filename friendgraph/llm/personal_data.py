@@ -5,8 +5,9 @@ rule. Other spans (long numbers and random-looking keys) have no such form. For
 weak labelers vote: one looks at the span's form, one at lists of known beginnings and
 endings, one at the words before it. No labeler is right all the time and no span is
 labelled by hand, so expectation-maximisation estimates how far each can be trusted from
-how they agree. The resulting probabilities train a logistic regression on the span's
-own features, which decides on the spans without a fixed form.
+how they agree. The resulting probabilities train a logistic regression on features of
+the span and of the words before it, which decides on the spans without a fixed form.
+Only such spans take part, as those of a fixed form would teach what is decided already.
 
 Votes and features are small codes. Models are fitted to how often each combination
 occurs in the corpus, which is a table of bounded size.
@@ -36,9 +37,23 @@ _DIGITS = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _KEY = re.compile(r"\b[A-Za-z0-9_-]{24,}")
 
-# Labelers' lists: top-level domains, first digits of card issuers, and words that announce personal data.
-KNOWN_DOMAINS = ("com", "org", "net", "edu", "gov", "de", "fr", "es", "uk", "io")
-ISSUER_DIGITS = "3456"
+# Labelers' lists: numbers of card issuers (first digits, from and to, and lengths), beginnings of
+# keys that services give out, and words that announce personal data.
+CARD_ISSUERS = (
+    (4, 4, (13, 16, 19)),
+    (51, 55, (16,)),
+    (2221, 2720, (16,)),
+    (34, 34, (15,)),
+    (37, 37, (15,)),
+    (6011, 6011, (16, 19)),
+    (644, 659, (16, 19)),
+    (3528, 3589, (16, 17, 18, 19)),
+    (300, 305, (14, 16, 17, 18, 19)),
+    (36, 36, (14, 16, 17, 18, 19)),
+    (38, 39, (16, 17, 18, 19)),
+    (62, 62, (16, 17, 18, 19)),
+)
+KEY_BEGINNINGS = ("sk-", "sk_", "pk_", "rk_", "ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "AKIA", "ASIA", "AIza", "eyJ", "npm_", "hf_")
 ANNOUNCING = re.compile(r"(mail|phone|tel|call|fax|card|iban|account|token|key|secret|password|ssn|passport)\W{0,6}$", re.IGNORECASE)
 YES, NO, ABSTAIN = 2, 1, 0
 
@@ -86,32 +101,37 @@ def find_spans(text: str) -> list[tuple[int, int, int, int, int]]:
         if sum(c.isdigit() for c in m.group()) >= 4 and any(c.isalpha() for c in m.group()):
             loose.append((m.start(), 5, m.end()))
     free, last = [], 0
-    for span in sorted(loose):
+    for span in sorted(loose, key=lambda s: (s[0], -s[2])):
         if span[0] >= last and not any(s < span[2] and span[0] < e for s, _, e in ruled):
             free.append(span)
             last = span[2]
-    return [(s, kind, e, features_of(text[s:e], kind), votes_on(text, s, e, kind)) for s, kind, e in sorted(ruled + free)]
+    judged = [(s, kind, e, votes_on(text, s, e, kind)) for s, kind, e in free]
+    return sorted([(*span, 0, 0) for span in ruled] + [(s, kind, e, features_of(text[s:e], votes), votes) for s, kind, e, votes in judged])
 
 
-def features_of(span: str, kind: int) -> int:
-    """Code of a span's own features: length, share of digits, separators, letter case, few hundred in all."""
+def features_of(span: str, votes: int) -> int:
+    """Code of a span's features: length, share of digits, separators, letter case, and what lists and context say."""
     digits = sum(c.isdigit() for c in span) / len(span)
     parts = (min(len(span) // 6, 7), int(digits * 3.99), any(c in " -.()@_" for c in span), any(c.isupper() for c in span))
-    return ((parts[0] * 4 + parts[1]) * 2 + parts[2]) * 2 + parts[3]
+    return (((parts[0] * 4 + parts[1]) * 2 + parts[2]) * 2 + parts[3]) * 9 + votes % 9
+
+
+def of_card_issuer(digits: str) -> bool:
+    return any(len(digits) in lengths and low <= int(digits[: len(str(low))]) <= high for low, high, lengths in CARD_ISSUERS)
 
 
 def votes_on(text: str, start: int, end: int, kind: int) -> int:
-    """The labelers' votes on a span, as digits of base 3."""
+    """The labelers' votes on a span without a fixed form, as digits of base 3: its form, lists, the words before it."""
     span = text[start:end]
-    form = YES if kind < RULED or kind == 5 and re.fullmatch("[0-9a-f]{32,}", span) else NO
-    if kind == 0:
-        known = YES if span.rpartition(".")[2].lower() in KNOWN_DOMAINS else NO
-    elif kind in (2, 4):
-        known = YES if span[0] in ISSUER_DIGITS and end - start >= 13 else NO
+    if KINDS[kind] == "number":
+        # Grouped digits are written for people to read, as in phone and account numbers.
+        form = YES if len(re.findall("[0-9]{2,}", span)) > 2 else NO
+        known = YES if of_card_issuer(re.sub("[^0-9]", "", span)) else NO
     else:
-        known = ABSTAIN
+        form = YES if re.fullmatch("[0-9a-f]{32,}", span) or len(set(span)) > 14 else NO
+        known = YES if span.startswith(KEY_BEGINNINGS) else ABSTAIN
     before = text[max(0, start - 24) : start]
-    context = YES if ANNOUNCING.search(before) or before.endswith('= "') else ABSTAIN if kind < RULED else NO
+    context = YES if ANNOUNCING.search(before) or before.endswith('= "') else NO
     return form * 9 + known * 3 + context
 
 
@@ -139,8 +159,9 @@ def vote_probabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 50)
 
 
 def _inputs(features: np.ndarray) -> np.ndarray:
-    length, digits, separated, upper = features // 16, features // 4 % 4, features // 2 % 2, features % 2
-    return np.column_stack([np.eye(8)[length], np.eye(4)[digits], separated, upper, np.ones(len(features))])
+    own, known, context = features // 9, features // 3 % 3, features % 3
+    length, digits, separated, upper = own // 16, own // 4 % 4, own // 2 % 2, own % 2
+    return np.column_stack([np.eye(8)[length], np.eye(4)[digits], separated, upper, np.eye(3)[known], np.eye(3)[context], np.ones(len(features))])
 
 
 def accepted_features(features: np.ndarray, votes: np.ndarray, counts: np.ndarray, steps: int = 500) -> list[int]:
@@ -178,8 +199,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sorted by start and kind (a place in ``KINDS``). Null and empty texts have none.
     """
     found = materialize(docs.select(F.col(id_col), _found(F.col(text_col)).alias("found")), "personal-data")
-    # At most 128 codes of features with 27 combinations of votes.
-    seen = found.select(F.inline("found")).groupBy("features", "votes").agg(F.count(F.lit(1)).alias("n")).collect()
+    # At most 1,152 codes of features with 27 combinations of votes.
+    seen = found.select(F.inline("found")).where(F.col("kind") >= RULED).groupBy("features", "votes").agg(F.count(F.lit(1)).alias("n")).collect()
     features, votes, counts = (np.array([r[i] for r in sorted(seen)], np.int64) for i in range(3))
     accepted = accepted_features(features, votes, counts)
     keep = lambda s: (s["kind"] < RULED) | s["features"].isin(accepted)
