@@ -100,3 +100,10 @@ def pair_friend_lists(links: DataFrame, adjacency: DataFrame, heavy: HeavyKeys)
         F.when(F.col("a_lists_b"), F.col("_fa")).alias("friends_a"),
         F.when(F.col("b_lists_a"), F.col("_fb")).alias("friends_b"),
     )
+
+
+def entry_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """``(user_id, friend_id, change)``: merged entries in only one of two graphs, ``added`` or ``removed``."""
+    marked = earlier.withColumn("change", F.lit("removed")).unionByName(later.withColumn("change", F.lit("added")))
+    found = marked.groupBy("user_id", "friend_id").agg(F.count(F.lit(1)).alias("_graphs"), F.min("change").alias("change"))
+    return found.where("_graphs = 1").drop("_graphs")

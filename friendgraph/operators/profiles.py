@@ -26,6 +26,25 @@ def latest_profiles(parsed: DataFrame) -> DataFrame:
     return latest.select("user_id", "_p.name", "_p.dob_text", "_p.line_id")
 
 
+def profiles_as_of(parsed: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """``(as_of, user_id, name, dob_text, line_id)``: each user's latest profile as it was known at each of ``dates``.
+
+    A kept line is known from the UTC day of its ``file_time`` on. Per user, only the best
+    line that became known between two dates is kept, so a user has at most one for each
+    date, however often its profile was corrected.
+    """
+    if not dates:
+        return parsed.select(F.lit(None).cast("date").alias("as_of"), "user_id", "name", "dob_text", "line_id").limit(0)
+    days = F.array(*[F.lit(d) for d in sorted(set(dates))]).cast("array<date>")
+    known_at = F.array_min(F.filter(days, lambda d: d >= F.to_date("file_time")))
+    best = F.max_by(F.struct("line_id", "name", "dob_text"), "line_id").alias("best")
+    each = parsed.withColumn("since", known_at).where("since is not null").groupBy("user_id", "since").agg(best)
+    users = each.groupBy("user_id").agg(F.collect_list(F.struct("since", "best")).alias("lines"))
+    dated = users.withColumn("as_of", F.explode(days))
+    known = F.transform(F.filter("lines", lambda l: l["since"] <= F.col("as_of")), lambda l: l["best"])
+    return dated.withColumn("p", F.array_max(known)).where("p is not null").select("as_of", "user_id", "p.name", "p.dob_text", "p.line_id")
+
+
 def profile_ages(profiles: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """``(user_id, dob, age)``: lenient birth date and whole years at ``as_of`` (0 when unreadable)."""
     dob = lenient_mdy_date("dob_text")

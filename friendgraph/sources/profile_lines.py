@@ -8,6 +8,8 @@ birth-date text are returned unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_fields", split_fields("line", FIELD_SEP))
 
 
-def parse_profile_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
-    """Kept lines as ``(line_id, user_id, name, dob_text)``; with ``keep_line`` the raw line too."""
+def parse_profile_lines(lines: DataFrame, keep_line: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Kept lines as ``(line_id, user_id, name, dob_text)``; with ``keep_line`` the raw line too, and the columns ``keep``."""
     fields = _with_fields(lines).where(F.size("_fields") == PROFILE_FIELDS)
     cols = [
         "line_id",
@@ -32,7 +34,7 @@ def parse_profile_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     ]
     if keep_line:
         cols.append("line")
-    return fields.select(*cols)
+    return fields.select(*cols, *keep)
 
 
 def rejected_profile_lines(lines: DataFrame) -> DataFrame:

@@ -7,10 +7,12 @@ from collections import defaultdict
 
 import pytest
 
-from friendgraph.operators.adjacency import merge_adjacency, pair_links
+from conftest import line_table
+from friendgraph.operators.adjacency import entry_changes, merge_adjacency, pair_links
 from friendgraph.operators.separation import separations
 from friendgraph.operators.skew import HeavyKeys
 from friendgraph.operators.suggestions import friend_suggestions, users_by_combination, users_with_room
+from friendgraph.plans.network import friend_cores
 
 NONE = HeavyKeys({})
 
@@ -78,6 +80,34 @@ def test_separation_equals_a_search_from_one_user(spark, hubs):
     assert {tuple(r) for r in got} == {(a, b, steps_between(entries, a, b)) for a, b in pairs} and len(got) == len(pairs)
 
 
+def peeled(entries: list[tuple[int, int]]) -> dict[int, int]:
+    """Core numbers by taking away a user with the fewest friends left, again and again."""
+    pairs = {(u, v) for u, v in entries if u != v and (v, u) in set(entries)}
+    near, cores, least = {u: {v for w, v in pairs if w == u} for u, _ in pairs}, {}, 0
+    while near:
+        user = min(near, key=lambda u: len(near[u]))
+        least = max(least, len(near[user]))
+        cores[user] = least
+        for other in near.pop(user):
+            near[other].discard(user)
+    return cores
+
+
+def test_cores_equal_peeling_users_one_by_one(spark, scratch):
+    entries = made_up_entries(9, users=40)
+    entries += [(v, u) for u, v in entries if (u + v) % 3]
+    lines = line_table(spark, [f"{u}\t{v}" for u, v in entries] + ["500\t501", "600\t"])
+    lines.write.parquet(f"{scratch}/friend_lines.parquet")
+    got = {r.user_id: r.core for r in friend_cores(spark, scratch).collect()}
+    assert got == {u: 0 for u, _ in entries} | {500: 0} | peeled(entries) and max(got.values()) > 3
+
+
+def test_changed_entries_turn_one_graph_into_the_other(spark):
+    graph = lambda rows: spark.createDataFrame(rows, "user_id bigint, friend_id bigint")
+    found = entry_changes(graph([(1, 2), (2, 1), (3, 3)]), graph([(2, 1), (1, 3), (3, 3)])).collect()
+    assert {tuple(r) for r in found} == {(1, 2, "removed"), (1, 3, "added")}
+
+
 def test_empty_graphs_have_no_suggestions_and_no_ways(spark):
     none = spark.createDataFrame([], "user_id bigint, friend_id bigint")
     assert friend_suggestions(none, pair_links(none), NONE, NONE).count() == merge_adjacency(none).count() == 0
