@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from conftest import line_table
@@ -12,7 +13,7 @@ from friendgraph.operators.adjacency import entry_changes, merge_adjacency, pair
 from friendgraph.operators.separation import separations
 from friendgraph.operators.skew import HeavyKeys
 from friendgraph.operators.suggestions import friend_suggestions, users_by_combination, users_with_room
-from friendgraph.plans.network import friend_cores
+from friendgraph.plans.network import friend_cores, user_importance
 
 NONE = HeavyKeys({})
 
@@ -102,6 +103,20 @@ def test_cores_equal_peeling_users_one_by_one(spark, scratch):
     assert got == {u: 0 for u, _ in entries} | {500: 0} | peeled(entries) and max(got.values()) > 3
 
 
+def test_importance_is_within_a_hundredth_of_the_solution(spark, scratch):
+    entries = made_up_entries(4) + [(70, 71), (72, 72)]
+    line_table(spark, [f"{u}\t{v}" for u, v in entries] + ["500\t,", "600"]).write.parquet(f"{scratch}/friend_lines.parquet")
+    got = {r.user_id: r.importance for r in user_importance(spark, scratch).collect()}
+    ids = sorted({u for e in entries for u in e} | {500})
+    place, n = {u: i for i, u in enumerate(ids)}, len(ids)
+    passes = np.zeros((n, n))
+    for u, v in entries:
+        passes[place[v], place[u]] = u != v
+    passes = np.where(passes.sum(axis=0) > 0, passes / np.maximum(passes.sum(axis=0), 1), 1 / n)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * passes, np.full(n, 0.15 / n))
+    assert sorted(got) == ids and all(abs(got[u] / exact[place[u]] - 1) < 0.01 for u in ids) and abs(sum(got.values()) - 1) < 0.01
+
+
 def test_changed_entries_turn_one_graph_into_the_other(spark):
     graph = lambda rows: spark.createDataFrame(rows, "user_id bigint, friend_id bigint")
     found = entry_changes(graph([(1, 2), (2, 1), (3, 3)]), graph([(2, 1), (1, 3), (3, 3)])).collect()
