@@ -81,7 +81,7 @@ def split_join(
     Rows of ``big`` are spread over a heavy key's splits by a hash of
     ``spread`` (default: all other columns); rows of ``small`` for a heavy key
     are copied to every split, so ``small`` should hold few rows per heavy key.
-    ``how`` is ``inner`` or ``left``; every row of ``big`` meets each matching
+    ``how`` is as in :func:`salted_join`; every row of ``big`` meets each matching
     row of ``small`` exactly once, as in an unsplit join.
     """
     splits = heavy.splits(rows_per_split(big))
@@ -99,8 +99,8 @@ def salted_join(
     """Join on ``keys`` where each listed key value ``(*key, n)`` is spread over ``n`` tasks.
 
     ``splits`` is a short list fetched from bounded heavy-key tables; with no
-    entry the join is planned as an ordinary one. ``how`` is ``inner``, ``left``
-    or ``left_semi``.
+    entry the join is planned as an ordinary one. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
     if not splits:

@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 
 from conftest import line_table
+from friendgraph.operators import reach
 from friendgraph.operators.adjacency import entry_changes, merge_adjacency, pair_links
+
 from friendgraph.operators.separation import separations
 from friendgraph.operators.skew import HeavyKeys
 from friendgraph.operators.suggestions import friend_suggestions, users_by_combination, users_with_room
-from friendgraph.plans.network import friend_cores, user_importance
+from friendgraph.plans.network import close_knit_pairs, friend_cores, user_importance, widest_reach_users
 
 NONE = HeavyKeys({})
 
@@ -103,6 +105,51 @@ def test_cores_equal_peeling_users_one_by_one(spark, scratch):
     assert got == {u: 0 for u, _ in entries} | {500: 0} | peeled(entries) and max(got.values()) > 3
 
 
+def strengths_by_removal(entries: list[tuple[int, int]]) -> dict[tuple[int, int], int]:
+    """Strengths by taking away a friendship with the fewest triangles left, again and again."""
+    pairs = {(u, v) for u, v in entries if u != v and (v, u) in set(entries)}
+    near = {u: {v for w, v in pairs if w == u} for u, _ in pairs}
+    left, found, least = {(u, v) for u, v in pairs if u < v}, {}, 0
+    while left:
+        a, b = weakest = min(left, key=lambda p: len(near[p[0]] & near[p[1]]))
+        found[weakest] = least = max(least, len(near[a] & near[b]))
+        left.remove(weakest)
+        near[a].remove(b)
+        near[b].remove(a)
+    return found
+
+
+@pytest.mark.parametrize("rows_per_split", ["1048576", "15"])
+def test_strengths_equal_removing_friendships_one_by_one(spark, scratch, rows_per_split):
+    entries = made_up_entries(11, users=40)
+    entries += [(v, u) for u, v in entries if (u + v) % 4] + [(a, b) for a in range(80, 86) for b in range(80, 86)]
+    line_table(spark, [f"{u}\t{v}" for u, v in entries] + ["500\t501", "600\t"]).write.parquet(f"{scratch}/friend_lines.parquet")
+    spark.conf.set("friendgraph.skew.rowsPerSplit", rows_per_split)
+    try:
+        got = close_knit_pairs(spark, scratch).collect()
+    finally:
+        spark.conf.unset("friendgraph.skew.rowsPerSplit")
+    expected = strengths_by_removal(entries)
+    assert {(r.user_a, r.user_b): r.strength for r in got} == expected and len(got) == len(expected)
+    assert expected[80, 85] == 4 and min(expected.values()) == 0
+
+
+@pytest.mark.parametrize("k,combinations", [(100, 1 << 20), (7, 1 << 20), (100, 8)])
+def test_each_chosen_user_reaches_the_most_new_people(spark, scratch, monkeypatch, k, combinations):
+    monkeypatch.setattr(reach, "MOST_COMBINATIONS", combinations)
+    entries = made_up_entries(k, users=90) + [(200, 200), (201, 202), (202, 201)]
+    line_table(spark, [f"{u}\t{v}" for u, v in entries] + ["600\t"]).write.parquet(f"{scratch}/friend_lines.parquet")
+    lists = defaultdict(set)
+    for u, v in entries:
+        lists[u] |= {u, v}
+    expected, seen = [], set()
+    while len(expected) < k and any(own - seen for own in lists.values()):
+        user = min(lists, key=lambda u: (-len(lists[u] - seen), u))
+        new, seen = len(lists[user] - seen), seen | lists[user]
+        expected.append((len(expected) + 1, user, new, len(seen)))
+    assert [tuple(r) for r in widest_reach_users(spark, scratch, k).orderBy("rank").collect()] == expected
+
+
 def test_importance_is_within_a_hundredth_of_the_solution(spark, scratch):
     entries = made_up_entries(4) + [(70, 71), (72, 72)]
     line_table(spark, [f"{u}\t{v}" for u, v in entries] + ["500\t,", "600"]).write.parquet(f"{scratch}/friend_lines.parquet")
@@ -126,5 +173,6 @@ def test_changed_entries_turn_one_graph_into_the_other(spark):
 def test_empty_graphs_have_no_suggestions_and_no_ways(spark):
     none = spark.createDataFrame([], "user_id bigint, friend_id bigint")
     assert friend_suggestions(none, pair_links(none), NONE, NONE).count() == merge_adjacency(none).count() == 0
+    assert reach.widest_reach(none, NONE).count() == 0
     asked = spark.createDataFrame([(1, 2), (3, 3)], "user_a bigint, user_b bigint")
     assert {tuple(r) for r in separations(asked, pair_links(none)).collect()} == {(1, 2, None), (3, 3, 0)}
