@@ -12,7 +12,8 @@ hash, repeated with new bits until a match at the limit is found with the target
 recall. Every candidate is confirmed by its exact edit distance.
 
 Windows are only embedded around runs of words taken from an item: with so few edits
-some run is left unbroken, so no match is lost.
+some run is left unbroken, so no match is lost. Long items are searched in pieces: one
+of them always has no more than its share of the edits, and leads to the whole item.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import re
 import unicodedata
 import uuid
 from collections import defaultdict
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -30,16 +32,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friendgraph.llm.names import unused_name
+from friendgraph.session import materialize
 from friendgraph.sources.tables import load_table
 
 EDITS_PER_WORD = 0.2
 # Shorter items leave no room for an edit and are looked up word for word.
 LEAST_WORDS = 5
+# Longer items are searched in pieces of this many words at most.
+PIECE_WORDS = 100
 # Items searched at a time, which bounds what is sent to every task.
 BLOCK_ITEMS = 20_000
 TARGET_RECALL = 0.95
 SAMPLED_PLACES = 3
-# Share of places in which embeddings still agree at the edit limit, as the tests measure it.
+# Share of places in which embeddings still agree at the edit limit; tests measure the recall that it leads to.
 AGREEING_PLACES = 0.6
 SEED = 7
 
@@ -82,6 +87,23 @@ def closest_stretch(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best
 
 
+def closest_stretches(item: np.ndarray, at: list[int], slack: int, words: np.ndarray, first: int, end: int) -> list[tuple[list[int], int, int]]:
+    """The places ``at`` where ``item`` may start, in groups, each with the fewest edits near them and the word that ends them.
+
+    Only ``words[first:end]`` are looked at.
+    """
+    found, covered = [], -math.inf
+    for start in sorted(set(at)):
+        if start <= covered:
+            found[-1][0].append(start)
+            continue
+        covered = start + len(item)
+        low = max(first, start - slack)
+        edits, last = closest_stretch(item, words[low : min(end, covered + len(item) + slack)])
+        found.append(([start], edits, low + last))
+    return found
+
+
 class PassageIndex:
     """Benchmark items by the keys of their embeddings."""
 
@@ -91,7 +113,6 @@ class PassageIndex:
         self.item_ids = [item_id for item_id, _ in texts]
         self.vocabulary = {word: i + 1 for i, word in enumerate(sorted({w for _, words in texts for w in words}))}
         self.items = [np.array([self.vocabulary[w] for w in words]) for _, words in texts]
-        self.longest = max(map(len, self.items), default=0)
 
         phrases: dict[tuple[int, ...], list[int]] = defaultdict(list)
         for item_id, words in split:
@@ -107,29 +128,38 @@ class PassageIndex:
         if not self.items:
             return
         self.limits = [int(len(item) * EDITS_PER_WORD) for item in self.items]
-
-        # Runs that edits leave unbroken, and for each the items' lengths, its place in them and their edit limits.
-        self.run = min(-(-(len(i) - k) // (k + 1)) for i, k in zip(self.items, self.limits))
-        places_of_run: dict[int, set[tuple[int, int, int]]] = defaultdict(set)
-        for item, limit in zip(self.items, self.limits):
-            for at, code in enumerate(self.run_codes(item, self.run).tolist()):
-                places_of_run[code].add((len(item), at, limit))
-        self.places_of_run = dict(places_of_run)
-        self.may_start = np.zeros(1 << 22, bool)
-        self.may_start[np.array(list(self.places_of_run), np.uint64) & np.uint64((1 << 22) - 1)] = True
+        self.pieces, self.piece_of = [], []
+        for i, item in enumerate(self.items):
+            at = 0
+            for piece in np.array_split(item, -(-len(item) // PIECE_WORDS)):
+                self.pieces.append(piece)
+                self.piece_of.append((i, at, int(len(piece) * EDITS_PER_WORD)))
+                at += len(piece)
+        lengths = np.array([len(piece) for piece in self.pieces])
+        self.longest = int(lengths.max())
+
+        # Runs that edits leave unbroken, by their length, and for each the pieces' lengths, its place in them and their edit limits.
+        runs: dict[int, dict[int, set]] = defaultdict(lambda: defaultdict(set))
+        for piece, (_, _, limit) in zip(self.pieces, self.piece_of):
+            run = -(-(len(piece) - limit) // (limit + 1))
+            for at, code in enumerate(self.run_codes(piece, run).tolist()):
+                runs[run][code].add((len(piece), at, limit))
+        self.runs = []
+        for run, places in runs.items():
+            may_start = np.zeros(1 << 22, bool)
+            may_start[np.array(list(places), np.uint64) & np.uint64((1 << 22) - 1)] = True
+            self.runs.append((run, dict(places), may_start))
 
         repeats = math.ceil(math.log(1 - TARGET_RECALL) / math.log(1 - AGREEING_PLACES**SAMPLED_PLACES))
         random = np.random.default_rng(SEED)
-        self.steps = random.integers(0, 2, (repeats, 2 * self.longest, 4096), np.uint8)
-        # Places as a share of the walk, so that items of any length are sampled alike.
+        # The bit of a step and word is the highest one of ``factor * word + summand``.
+        self.factors, self.summands = random.integers(0, 1 << 64, (2, repeats, 2 * self.longest), np.uint64)
+        # Places as a share of the walk, so that pieces of any length are sampled alike.
         self.places = np.sort(random.random((repeats, SAMPLED_PLACES)), axis=1)
         self.keys: list[dict[int, list[int]]] = [defaultdict(list) for _ in range(repeats)]
-        lengths = np.array([len(item) for item in self.items])
-        padded = np.zeros((len(self.items), self.longest + 1), np.int64)
-        for row, item in zip(padded, self.items):
-            row[: len(item)] = item
+        words, starts = np.concatenate(self.pieces).astype(np.uint64), np.cumsum(lengths) - lengths
         for r, found in enumerate(self.keys):
-            for i, key in enumerate(self.embedding_keys(padded, lengths, r).tolist()):
+            for i, key in enumerate(self.embedding_keys(words, starts, lengths, r).tolist()):
                 found[key].append(i)
 
     def run_codes(self, words: np.ndarray, length: int) -> np.ndarray:
@@ -140,18 +170,19 @@ class PassageIndex:
             code ^= code >> np.uint64(29)
         return code
 
-    def embedding_keys(self, windows: np.ndarray, lengths: np.ndarray, r: int) -> np.ndarray:
-        """Hash of the sampled places of each window's ``r``-th embedding; windows are padded with 0."""
-        rows, cursor = np.arange(len(windows)), np.zeros(len(windows), np.int64)
+    def embedding_keys(self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, r: int) -> np.ndarray:
+        """Hash of the sampled places of the ``r``-th embedding of each window of ``words``; past its end stands 0."""
+        cursor, ends = starts.copy(), starts + lengths
         stops = (self.places[r] * (1.5 * lengths)[:, None]).astype(np.int64)
         key = lengths.astype(np.uint64)
         for step in range(int(stops.max()) + 1):
-            word = windows[rows, np.minimum(cursor, lengths)]
+            word = words[np.minimum(cursor, len(words) - 1)]
+            word[cursor >= ends] = 0
             for place in range(SAMPLED_PLACES):
                 here = stops[:, place] == step
                 if here.any():
-                    key[here] = (key[here] * np.uint64(0x9E3779B97F4A7C15)) ^ word[here].astype(np.uint64) ^ np.uint64((place + 1) << 40)
-            cursor += self.steps[r, step, word & 4095]
+                    key[here] = (key[here] * np.uint64(0x9E3779B97F4A7C15)) ^ word[here] ^ np.uint64((place + 1) << 40)
+            cursor += (self.factors[r, step] * word + self.summands[r, step] >> np.uint64(63)).astype(np.int64)
         return key
 
     def add_phrases(self, words: np.ndarray, owners: list[int], found: list[list[dict]]) -> None:
@@ -172,7 +203,7 @@ class PassageIndex:
         found: list[list[dict]] = [[] for _ in texts]
         if not self.items and not self.phrases:
             return found
-        gap = [b""] * (self.longest + 1)
+        gap = [b""] * (PIECE_WORDS + 1)
         stream, owners, ends = [], [], []
         for text in texts:
             words = words_of(text)
@@ -184,55 +215,61 @@ class PassageIndex:
         self.add_phrases(words, owners, found)
         if not self.items:
             return found
-        codes = self.run_codes(words, self.run)
-        seeds = np.flatnonzero(self.may_start[codes & np.uint64((1 << 22) - 1)])
-        # Windows start within the text that holds the run; the gap keeps their ends out of the next one.
-        windows = {
-            (min(max(owners[owner], seed - at + shift), ends[owner] - 1), length)
-            for seed, owner in zip(seeds.tolist(), (np.searchsorted(owners, seeds, "right") - 1).tolist())
-            for length, at, limit in self.places_of_run.get(int(codes[seed]), ())
-            for shift in range(-limit, limit + 1)
-        }
+        windows = set()
+        for run, places, may_start in self.runs:
+            codes = self.run_codes(words, run)
+            seeds = np.flatnonzero(may_start[codes & np.uint64((1 << 22) - 1)])
+            # Windows start within the text that holds the run; the gap keeps their ends out of the next one.
+            windows |= {
+                (length, min(max(owners[owner], seed - at + shift), ends[owner] - 1))
+                for seed, owner in zip(seeds.tolist(), (np.searchsorted(owners, seeds, "right") - 1).tolist())
+                for length, at, limit in places.get(int(codes[seed]), ())
+                for shift in range(-limit, limit + 1)
+            }
         if not windows:
             return found
-        starts, lengths = np.array(sorted(windows)).T
+        lengths, starts = np.array(sorted(windows)).T
         candidates: dict[tuple[int, int], list[int]] = defaultdict(list)
-        reach = np.arange(self.longest + 1)
+        codes = words.astype(np.uint64)
         for first in range(0, len(starts), 20_000):
             s, n = starts[first : first + 20_000], lengths[first : first + 20_000]
-            cut = np.where(reach < n[:, None], words[np.minimum(s[:, None] + reach, len(words) - 1)], 0)
             owner = np.searchsorted(owners, s, "right") - 1
-            for r, items in enumerate(self.keys):
-                for at, key in enumerate(self.embedding_keys(cut, n, r).tolist()):
-                    for item in items.get(key, ()):
-                        candidates[int(owner[at]), item].append(int(s[at]))
-        for (owner, item), at in sorted(candidates.items()):
-            slack, best = self.limits[item], None
-            for start in sorted(set(at)):
-                if best is None or start > covered:
-                    low = max(owners[owner], start - slack)
-                    covered = start + len(self.items[item])
-                    high = min(ends[owner], covered + len(self.items[item]) + slack)
-                    edits, end = closest_stretch(self.items[item], words[low:high])
-                    best = min(best or (edits, low + end), (edits, low + end))
-            if best[0] <= slack:
-                found[owner].append({"item_id": self.item_ids[item], "edits": best[0], "item_words": len(self.items[item]), "last_word": best[1] - owners[owner]})
+            for r, pieces in enumerate(self.keys):
+                for at, key in enumerate(self.embedding_keys(codes, s, n, r).tolist()):
+                    for piece in pieces.get(key, ()):
+                        candidates[int(owner[at]), piece].append(int(s[at]))
+
+        may_start: dict[tuple[int, int], list[int]] = defaultdict(list)
+        for (owner, piece), at in candidates.items():
+            item, offset, slack = self.piece_of[piece]
+            if len(self.pieces[piece]) < len(self.items[item]):
+                near = closest_stretches(self.pieces[piece], at, slack, words, owners[owner], ends[owner])
+                at = [start - offset for starts, edits, _ in near if edits <= slack for start in starts]
+            may_start[owner, item] += at
+        for (owner, item), at in sorted(may_start.items()):
+            # The start of a piece may be off by the edits before it and by its own.
+            slack = self.limits[item] + (PIECE_WORDS if len(self.items[item]) > PIECE_WORDS else 0)
+            near = closest_stretches(self.items[item], at, slack, words, owners[owner], ends[owner])
+            edits, last = min(((edits, last) for _, edits, last in near), default=(math.inf, 0))
+            if edits <= self.limits[item]:
+                found[owner].append({"item_id": self.item_ids[item], "edits": edits, "item_words": len(self.items[item]), "last_word": last - owners[owner]})
         return found
 
 
-_indexes: dict[str, PassageIndex] = {}
+# The index of each run's latest block.
+_indexes: dict[str, tuple[int, PassageIndex]] = {}
 
 
-def _occurrences(text: Column, items: list[tuple[int, str]], spark: SparkSession) -> Column:
+def _occurrences(text: Column, items: list[tuple[int, str]], spark: SparkSession, run: str, block: int) -> Column:
     shared = spark.sparkContext.broadcast(items)
-    name = uuid.uuid4().hex
     fields = [("item_id", pa.int64()), ("edits", pa.int32()), ("item_words", pa.int32()), ("last_word", pa.int32())]
 
     @F.arrow_udf("array<struct<item_id: bigint, edits: int, item_words: int, last_word: int>>")
     def search(texts: pa.Array) -> pa.Array:
-        if name not in _indexes:
-            _indexes[name] = PassageIndex(shared.value)
-        found = [x for i in range(0, len(texts), 2000) for x in _indexes[name].search(texts.slice(i, 2000).to_pylist())]
+        if _indexes.get(run, (None,))[0] != block:
+            _indexes.pop(run, None)
+            _indexes[run] = block, PassageIndex(shared.value)
+        found = [x for i in range(0, len(texts), 2000) for x in _indexes[run][1].search(texts.slice(i, 2000).to_pylist())]
         return pa.array(found, pa.list_(pa.struct(fields)))
 
     # Else a filter on the result would have every text searched twice.
@@ -243,17 +280,28 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     """All columns of ``docs`` with ``result_col``: the benchmark items that occur in the text.
 
     An entry has ``item_id``, ``edits``, ``item_words`` and ``last_word`` (where the closest
-    stretch ends, counted in words from 0). ``benchmark`` is ``(item_id, text)``; it is
-    taken in blocks of bounded size. Null and empty texts hold nothing, and items without
+    stretch ends, counted in words from 0). ``benchmark`` is ``(item_id, text)``. If it has more
+    than ``BLOCK_ITEMS`` items, they are searched in blocks, and what one block finds is
+    written before the next. Null and empty texts hold nothing, and items without
     words occur nowhere.
     """
+    spark, run = docs.sparkSession, uuid.uuid4().hex
     items = benchmark.where("text is not null").select(F.col("item_id").cast("bigint").alias("item_id"), "text")
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
-    parts = []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        parts.append(_occurrences(F.col(text_col), sorted((r.item_id or 0, r.text) for r in own.collect()), docs.sparkSession))
-    return docs.withColumn(result_col, F.concat(*parts) if blocks > 1 else parts[0])
+
+    def occurrences(block: int) -> Column:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        return _occurrences(F.col(text_col), sorted((r.item_id or 0, r.text) for r in own), spark, run, block)
+
+    if blocks == 1:
+        return docs.withColumn(result_col, occurrences(0))
+    row = unused_name(docs, "_row")
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "documents-to-search")
+    parts = [materialize(numbered.select(row, occurrences(b).alias("found")).where(F.size("found") > 0), "passages") for b in range(blocks)]
+    found = reduce(DataFrame.union, parts).groupBy(row).agg(F.flatten(F.collect_list("found")).alias(result_col))
+    none = F.array().cast(found.schema[result_col].dataType)
+    joined = numbered.drop(result_col).join(found, row, "left")
+    return joined.withColumn(result_col, F.coalesce(F.col(result_col), none)).drop(row)
 
 
 def documents_without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

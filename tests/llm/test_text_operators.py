@@ -129,6 +129,43 @@ def test_short_items_and_scripts_without_spaces_are_searched():
         assert [[f[:2] for f in text] for text in found[:2]] == ([[(1, 1)], [(2, 0)]] if own is items else [[], []])
 
 
+def edited(words: list[str], edits: int, rng: random.Random) -> list[str]:
+    """``words`` with that many words inserted, deleted or replaced at places spread over them."""
+    words = list(words)
+    for at in sorted(rng.sample(range(len(words)), edits), reverse=True):
+        removed, added = rng.choice([(0, 1), (1, 0), (1, 1)])
+        words[at : at + removed] = [f"new{at}"] * added
+    return words
+
+
+@pytest.mark.parametrize("length", [5, 10, 25, 50, 250])
+def test_items_with_as_many_edits_as_allowed_are_found(length):
+    rng = random.Random(length)
+    items = [[rng.choice(WORDS) + str(rng.randrange(40)) for _ in range(length)] for _ in range(60)]
+    texts = [" ".join([prose(i, 30), *edited(item, length // 5, rng), prose(i + 100, 30)]) for i, item in enumerate(items)]
+    found = decontaminate.PassageIndex(list(enumerate(map(" ".join, items)))).search(texts)
+    assert all(f["item_id"] == i and f["edits"] <= length // 5 for i, own in enumerate(found) for f in own)
+    assert sum(map(bool, found)) >= 0.9 * len(items)
+
+
+def test_a_very_long_item_is_found_whole_only_and_one_short_item_adds_few_windows():
+    long, items = prose(11, 20_000).split(), [(i, prose(i, 25)) for i in range(20, 40)]
+    index = decontaminate.PassageIndex([(1, " ".join(long)), (2, "ban kon lin mun ten"), *items])
+    assert index.factors.nbytes + sum(may_start.nbytes for *_, may_start in index.runs) < 50_000_000
+    half = " ".join(long[:9_000])
+    text = " ".join(["x"] * 50 + long[:7_000] + long[7_100:] + ["y"])
+    assert [[(f["item_id"], f["edits"], f["last_word"]) for f in own if f["item_id"] == 1] for own in index.search([half, text])] == [[], [(1, 100, 19_949)]]
+
+
+def test_blocks_of_items_find_what_one_block_finds(spark, docs, monkeypatch):
+    benchmark = spark.createDataFrame([(1, prose(1, 200)), (2, prose(2, 60)), (3, "one"), (4, None), (5, "nowhere at all")], "item_id int, text string")
+    found = lambda: sorted((r.doc_id, sorted(p.item_id for p in r._passages)) for r in decontaminate.benchmark_passages(docs, benchmark).collect())
+    expected = found()
+    assert {i for _, own in expected for i in own} == {1, 2, 3}
+    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 1)
+    assert found() == expected
+
+
 def test_closest_stretch_is_the_edit_distance_to_any_part():
     rng = random.Random(4)
     for _ in range(200):
