@@ -26,7 +26,7 @@ from friendgraph.sources.tables import load_table
 # Labelled documents that a model learns from, about; a larger table is thinned by a hash of the id.
 SAMPLE_DOCS = 10_000
 LEAST_DOCS = 200
-# Most frequent words, and most frequent character runs, that a model keeps.
+# Most frequent words, and most frequent character runs, that a model keeps if not told otherwise.
 MODEL_KEYS = 60_000
 LONGEST_RUN = 5
 # Scores of unknown words that a Python worker remembers before it starts afresh.
@@ -122,12 +122,15 @@ class _WordScores(dict):
         return self.model.languages[best], float(chances[best] / chances.sum())
 
 
-def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
+def learn_languages(
+    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS, model_keys: int = MODEL_KEYS
+) -> LanguageModel:
     """A model of the languages named in ``lang_col``; rows without a language or text are left out.
 
     With more than ``sample_docs`` rows, those with the lowest hashes of their id are
     used, but about ``LEAST_DOCS`` at least of every language that has as many. No
-    labelled rows give a model without languages.
+    labelled rows give a model without languages. The model keeps the ``model_keys`` most
+    frequent words and as many character runs; it judges any other word by its runs.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     # One row a language.
@@ -139,7 +142,7 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     sample = rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) <= lowest).select(lang_col, text_col)
     counts = sample.mapInArrow(_count, "lang string, length int, key string, n bigint").groupBy("length", "key", "lang").agg(F.sum("n").alias("n"))
     keys = counts.groupBy("length", "key").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("counts"))
-    most = lambda kind: keys.where(kind).orderBy(F.desc("total"), "length", "key").limit(MODEL_KEYS).select("length", "key", "counts")
+    most = lambda kind: keys.where(kind).orderBy(F.desc("total"), "length", "key").limit(model_keys).select("length", "key", "counts")
     return LanguageModel([tuple(r) for kind in (F.col("length") == 0, F.col("length") > 0) for r in most(kind).collect()])
 
 
