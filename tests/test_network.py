@@ -15,7 +15,7 @@ from friendgraph.operators.adjacency import entry_changes, merge_adjacency, pair
 from friendgraph.operators.separation import separations
 from friendgraph.operators.skew import HeavyKeys
 from friendgraph.operators.suggestions import friend_suggestions, users_by_combination, users_with_room
-from friendgraph.plans.network import close_knit_pairs, friend_cores, user_importance, widest_reach_users
+from friendgraph.plans.network import alike_users, close_knit_pairs, friend_cores, user_importance, widest_reach_users
 
 NONE = HeavyKeys({})
 
@@ -105,6 +105,31 @@ def test_cores_equal_peeling_users_one_by_one(spark, scratch):
     assert got == {u: 0 for u, _ in entries} | {500: 0} | peeled(entries) and max(got.values()) > 3
 
 
+@pytest.mark.parametrize("least,rows_per_split", [(0.5, "1048576"), (0.5, "15"), (0.3, "1048576"), (1.0, "1048576")])
+def test_alike_users_equal_a_comparison_of_all_lists(spark, scratch, least, rows_per_split):
+    draw, lists = random.Random(8), {}
+    for user in range(150):
+        # Lists of popular ids, some of them copied or slightly changed.
+        own = set(draw.sample(range(12), draw.randrange(0, 5))) | {draw.randrange(400) for _ in range(draw.choice([1, 2, 5, 30]))}
+        if user % 3 == 0 and lists:
+            own = set(draw.choice(list(lists.values()))) ^ set(draw.sample(range(400), draw.randrange(0, 6)))
+        lists[user] = own or {1}
+    lines = line_table(spark, [f"{u}\t{','.join(map(str, own))}" for u, own in lists.items()] + ["500\t1", "501\t1", "502\t1,", "600\t"])
+    lines.write.parquet(f"{scratch}/friend_lines.parquet")
+    lists |= {u: {1} for u in (500, 501, 502)}
+    expected = set()
+    for a, x in lists.items():
+        for b, y in lists.items():
+            if a < b and len(x & y) / len(x | y) >= least:
+                expected.add((a, b, len(x & y), len(x & y) / len(x | y)))
+    spark.conf.set("friendgraph.skew.rowsPerSplit", rows_per_split)
+    try:
+        got = alike_users(spark, scratch, least).collect()
+    finally:
+        spark.conf.unset("friendgraph.skew.rowsPerSplit")
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected) > 3
+
+
 def strengths_by_removal(entries: list[tuple[int, int]]) -> dict[tuple[int, int], int]:
     """Strengths by taking away a friendship with the fewest triangles left, again and again."""
     pairs = {(u, v) for u, v in entries if u != v and (v, u) in set(entries)}
