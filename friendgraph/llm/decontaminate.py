@@ -42,7 +42,7 @@ LEAST_WORDS = 5
 PIECE_WORDS = 100
 # Items searched at a time, which bounds what is sent to every task.
 BLOCK_ITEMS = 20_000
-TARGET_RECALL = 0.95
+TARGET_RECALL = 0.99
 SAMPLED_PLACES = 3
 # Share of places in which embeddings still agree at the edit limit; tests measure the recall that it leads to.
 AGREEING_PLACES = 0.6

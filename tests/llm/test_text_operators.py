@@ -145,7 +145,7 @@ def test_items_with_as_many_edits_as_allowed_are_found(length):
     texts = [" ".join([prose(i, 30), *edited(item, length // 5, rng), prose(i + 100, 30)]) for i, item in enumerate(items)]
     found = decontaminate.PassageIndex(list(enumerate(map(" ".join, items)))).search(texts)
     assert all(f["item_id"] == i and f["edits"] <= length // 5 for i, own in enumerate(found) for f in own)
-    assert sum(map(bool, found)) >= 0.9 * len(items)
+    assert sum(map(bool, found)) >= 0.95 * len(items)
 
 
 def test_a_very_long_item_is_found_whole_only_and_one_short_item_adds_few_windows():
