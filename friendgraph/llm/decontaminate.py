@@ -45,7 +45,7 @@ BLOCK_ITEMS = 20_000
 TARGET_RECALL = 0.99
 SAMPLED_PLACES = 3
 # Share of places in which embeddings still agree at the edit limit; tests measure the recall that it leads to.
-AGREEING_PLACES = 0.6
+AGREEING_PLACES = 0.5
 SEED = 7
 
 _PUNCTUATION = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
