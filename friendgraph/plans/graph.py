@@ -14,14 +14,9 @@ from pyspark.sql import functions as F
 
 from friendgraph.operators import adjacency as adj
 from friendgraph.operators import render
+from friendgraph.operators.common_friends import common_friend_counts, common_friend_lists
 from friendgraph.operators.components import connected_components
-from friendgraph.operators.mutual import (
-    common_neighbour_rows,
-    mutual_counts,
-    mutual_lists,
-    with_empty_lists,
-    with_zero_counts,
-)
+from friendgraph.operators.mutual import common_neighbour_rows, mutual_lists, with_empty_lists
 from friendgraph.operators.ranking import rank_descending, rows_at_group_max, rows_at_max
 from friendgraph.operators.requests import requested_links, requested_mutual_lists
 from friendgraph.operators.skew import lookup, split_join
@@ -34,14 +29,12 @@ from friendgraph.sources.tables import line_number
 
 def all_mutual_lists(g: FriendGraph) -> DataFrame:
     """Mutual friends of every friend pair (empty unless two-way)."""
-    rows = common_neighbour_rows(adj.two_way_pairs(g.links), g.edges, g.degrees, g.heavy, heavy_listed=lambda: g.heavy_listed)
-    return with_empty_lists(adj.friend_pairs(g.links), mutual_lists(rows))
+    return common_friend_lists(g.links)
 
 
 def all_mutual_counts(g: FriendGraph) -> DataFrame:
     """Mutual-friend count of every friend pair, zeros included."""
-    rows = common_neighbour_rows(adj.two_way_pairs(g.links), g.edges, g.degrees, g.heavy, heavy_listed=lambda: g.heavy_listed)
-    return with_zero_counts(adj.friend_pairs(g.links), mutual_counts(rows))
+    return common_friend_counts(g.links)
 
 
 def friend_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,8 +266,7 @@ FROM top a JOIN top b ON a.user_id < b.user_id"""
 
 def close_friends(g: FriendGraph, min_overlap: Fraction) -> DataFrame:
     """Two-way pairs that share ``min_overlap`` (above 0) or more of all the ids in their two lists."""
-    rows = common_neighbour_rows(adj.two_way_pairs(g.links), g.edges, g.degrees, g.heavy, heavy_listed=lambda: g.heavy_listed)
-    counts = mutual_counts(rows)
+    counts = common_friend_counts(g.links).where("mutual_count > 0")
     for user, degree in (("user_a", "_degree_a"), ("user_b", "_degree_b")):
         counts = split_join(counts, g.degrees.select(F.col("user_id").alias(user), F.col("degree").alias(degree)), user, g.heavy)
     either = F.col("_degree_a") + F.col("_degree_b") - F.col("mutual_count")
