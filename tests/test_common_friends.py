@@ -1,9 +1,10 @@
-"""Common friends of all pairs, where one user has very many friends."""
+"""Common friends of all pairs, and both lists of each pair, where one user has very many friends."""
 
 from __future__ import annotations
 
 from conftest import line_table
 
+from friendgraph.operators import adjacency as adj
 from friendgraph.operators.common_friends import MANY_LINKS, common_friend_counts, common_friend_lists, owned_links
 from friendgraph.plans.inputs import FriendGraph
 
@@ -38,3 +39,15 @@ def test_common_friends_around_a_hub(spark):
     assert {(r.user_a, r.user_b): list(r.mutual_friends) for r in common_friend_lists(links).collect()} == expected
     counts = {(r.user_a, r.user_b): r.mutual_count for r in common_friend_counts(links).collect()}
     assert counts == {pair: len(ids) for pair, ids in expected.items()}
+
+
+def test_the_longer_list_of_a_pair_is_joined_last(spark):
+    lists, lines = hub_lines()
+    g = FriendGraph(line_table(spark, lines))
+    found = adj.pair_friend_lists(g.links, g.adjacency)
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    # Only pairs with the shorter list are sent to the user with the longer one.
+    assert "long#" in joins[0] and "short#" in joins[1]
+    for r in found.collect():
+        assert r.friends_a == (sorted(lists[r.user_a]) if r.user_b in lists[r.user_a] else None)
+        assert r.friends_b == (sorted(lists[r.user_b]) if r.user_a in lists[r.user_b] and r.user_a != r.user_b else None)
