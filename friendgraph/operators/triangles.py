@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friendgraph.operators.adjacency import heavy_users, out_degrees, two_way_edges, two_way_pairs
-from friendgraph.operators.mutual import common_neighbour_rows, with_zero_counts
+from friendgraph.operators.common_friends import common_friend_counts
+from friendgraph.operators.mutual import common_neighbour_rows
 
 
 def two_way_common_counts(
@@ -40,12 +41,9 @@ def two_way_common_counts(
     )
 
 
-def two_way_mutual_counts(
-    links: DataFrame, edges: DataFrame | None = None, degrees: DataFrame | None = None
-) -> DataFrame:
+def two_way_mutual_counts(links: DataFrame) -> DataFrame:
     """``(user_a, user_b, mutual_count bigint)``: exact common two-way friends of every two-way pair."""
-    counts = two_way_common_counts(links, edges=edges, degrees=degrees)
-    return with_zero_counts(two_way_pairs(links), counts)
+    return common_friend_counts(links.where("a_lists_b and b_lists_a"))
 
 
 def triangles_per_user(links: DataFrame, pair_counts: DataFrame) -> DataFrame:
