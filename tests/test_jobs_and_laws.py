@@ -229,4 +229,4 @@ def test_inputs_are_parsed_once(spark):
     df = graph.mutual_friend_counts(spark, tables_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "friend_lines.parquet" not in plan
-    assert "merged-edges" in plan and "pair-links" in plan
+    assert "owned-links" in plan and "pair-links" in plan and "merged-edges" not in plan
