@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from conftest import line_table, spark_rows
 from friendgraph.operators import profiles as prof
 from friendgraph.plans import incremental as inc
+from friendgraph.plans import stored_table
 from friendgraph.plans.graph import all_mutual_counts
 from friendgraph.plans.inputs import FriendGraph, Profiles
 from friendgraph.streaming import jobs
@@ -149,3 +150,22 @@ def test_an_upsert_leaves_the_files_of_untouched_buckets_alone(spark, scratch):
     # Of the touched bucket only the last two states are kept.
     kept = glob.glob(f"{table.path}/rows/commit=*/bucket={touched}")
     assert len(kept) == 2 and after.count() == 300
+
+
+def test_deliveries_for_users_all_over_a_large_table_do_not_rewrite_it(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stored_table, "SMALL_TABLE", 0)
+    monkeypatch.setattr(stored_table, "MERGE_AT", 3.0)
+    table = inc.adjacency_table(spark, scratch)
+    lines = [f"{u}\t{u + 1},{u + 2}" for u in range(300)]
+    inc.store_friend_lines(spark, scratch, line_table(spark, lines), 0, merge_now=True)
+    before = table.commits()
+    for i in range(2):
+        lines += (new := [f"{u}\t{u + 1},{i}" for u in range(i, 320, 3)])
+        after = inc.upsert_merged_adjacency(spark, scratch, line_table(spark, new), i + 1)
+        assert table.commits() == before
+        assert spark_rows(after) == spark_rows(FriendGraph(line_table(spark, lines)).adjacency)
+    monkeypatch.setattr(stored_table, "MOST_ADDED", 3)
+    merged = inc.upsert_merged_adjacency(spark, scratch, line_table(spark, lines[:1]), 3)
+    # All rows are in the buckets again.
+    assert table.commits() != before and all("/rows/commit=" in name for name in merged.inputFiles())
+    assert spark_rows(merged) == spark_rows(after)
