@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from conftest import line_table
-from friendgraph.operators import reach
+from friendgraph.operators import circles, reach
 from friendgraph.operators.adjacency import entry_changes, merge_adjacency, pair_links
 
 from friendgraph.operators.separation import separations
@@ -159,6 +159,30 @@ def test_strengths_equal_removing_friendships_one_by_one(spark, scratch, rows_pe
     assert expected[80, 85] == 4 and min(expected.values()) == 0
 
 
+@pytest.mark.parametrize("few", [0, 1 << 18])
+def test_only_friendships_near_a_fallen_one_are_looked_at_again(spark, scratch, monkeypatch, few):
+    monkeypatch.setattr(circles, "SMALL_GRAPH", 0)
+    monkeypatch.setattr(circles, "MANY_FALL", 0.5)
+    monkeypatch.setattr(circles, "FEW", few)
+    reviewed, store = [], circles.materialize
+
+    def counted(df, label):
+        stored = store(df, label)
+        if label == "triangles-to-review":
+            reviewed.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(circles, "materialize", counted)
+    # A strip of triangles comes undone from its ends; the circle of users from 80 on stays.
+    entries = [(u, v) for u in range(24) for v in range(24) if 0 < abs(u - v) < 3] + [(a, b) for a in range(80, 90) for b in range(80, 90)]
+    entries += [(0, 30), (30, 0), (1, 30), (30, 1), (0, 31), (31, 0), (1, 31), (31, 1)]
+    line_table(spark, [f"{u}\t{v}" for u, v in entries]).write.parquet(f"{scratch}/friend_lines.parquet")
+    got = {(r.user_a, r.user_b): r.strength for r in close_knit_pairs(spark, scratch).collect()}
+    assert got == strengths_by_removal(entries)
+    # The circle alone has 120 triangles, each of three friendships.
+    assert reviewed and max(reviewed) < 120
+
+
 @pytest.mark.parametrize("k,combinations", [(100, 1 << 20), (7, 1 << 20), (100, 8)])
 def test_each_chosen_user_reaches_the_most_new_people(spark, scratch, monkeypatch, k, combinations):
     monkeypatch.setattr(reach, "MOST_COMBINATIONS", combinations)
