@@ -11,34 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.operators.adjacency import heavy_users, out_degrees, two_way_edges, two_way_pairs
 from friendgraph.operators.common_friends import common_friend_counts
-from friendgraph.operators.mutual import common_neighbour_rows
-
-
-def two_way_common_counts(
-    links: DataFrame,
-    sample_size: int | None = None,
-    edges: DataFrame | None = None,
-    degrees: DataFrame | None = None,
-) -> DataFrame:
-    """``(user_a, user_b, mutual_count double)`` for every two-way pair: common two-way friends.
-
-    Exact without ``sample_size``; with it, an unbiased estimate whose work per
-    pair is capped near ``sample_size`` (see ``common_neighbour_rows``).
-    ``edges`` and ``degrees`` may pass the two-way edge table and its degrees
-    already computed from ``links``.
-    """
-    pairs = two_way_pairs(links)
-    edges = two_way_edges(links) if edges is None else edges
-    degrees = out_degrees(edges) if degrees is None else degrees
-    heavy = heavy_users(degrees)
-    # The two-way graph is symmetric: in-degrees equal degrees, so one heavy table serves both roles.
-    rows = common_neighbour_rows(pairs, edges, degrees, heavy, sample_size, heavy_listed=heavy)
-    counts = rows.groupBy("user_a", "user_b").agg(F.sum("weight").alias("mutual_count"))
-    return pairs.join(counts, ["user_a", "user_b"], "left").select(
-        "user_a", "user_b", F.coalesce(F.col("mutual_count"), F.lit(0.0)).alias("mutual_count")
-    )
 
 
 def two_way_mutual_counts(links: DataFrame) -> DataFrame:

@@ -175,6 +175,16 @@ def test_sampled_mutual_counts_meet_their_error_bound(spark):
     assert abs(ap.approx_total_triangles(estimates).first().approx_triangles - total) <= 0.05 * total
 
 
+def test_only_pairs_with_two_long_lists_are_sampled(spark, monkeypatch):
+    seen = []
+    sampled = ap.common_neighbour_rows
+    monkeypatch.setattr(ap, "common_neighbour_rows", lambda pairs, *a, **b: seen.append(pairs.collect()) or sampled(pairs, *a, **b))
+    estimates = ap.approx_two_way_mutual_counts(hub_graph(spark).links, 2000)
+    # Entries are joined row by row for these pairs alone.
+    assert sorted(map(tuple, seen[0])) == [(a, b) for a in range(12) for b in range(a + 1, 12)]
+    assert estimates.count() == estimates.select("user_a", "user_b").distinct().count()
+
+
 PLAN_QUERIES = [
     graph.mutual_friend_counts,
     graph.most_connected_pairs,
