@@ -19,7 +19,7 @@ from friendgraph.operators.components import connected_components
 from friendgraph.operators.mutual import common_neighbour_rows, mutual_lists, with_empty_lists
 from friendgraph.operators.ranking import rank_descending, rows_at_group_max, rows_at_max
 from friendgraph.operators.requests import requested_links, requested_mutual_lists
-from friendgraph.operators.skew import lookup, split_join
+from friendgraph.operators.skew import heavy_keys, lookup, split_join
 from friendgraph.plans.inputs import FriendGraph, friend_graph, saved_pair_counts
 from friendgraph.plans.sql_views import FRIEND_GRAPH_VIEWS
 from friendgraph.session import materialize
@@ -161,15 +161,10 @@ SELECT mutual_count, count(*) AS pairs FROM all_counts GROUP BY mutual_count"""
 def top_mutual_friends_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every user, the friends sharing the most mutual friends with it, ties kept."""
     g = friend_graph(spark, tables_dir)
-    counts = all_mutual_counts(g)
-    entries = g.edges.where(F.col("user_id") != F.col("friend_id")).select(
-        "user_id",
-        "friend_id",
-        F.least("user_id", "friend_id").alias("user_a"),
-        F.greatest("user_id", "friend_id").alias("user_b"),
-    )
-    scored = entries.join(counts, ["user_a", "user_b"]).select("user_id", "friend_id", "mutual_count")
-    return rows_at_group_max(scored, "user_id", "mutual_count", g.heavy)
+    links = g.links.where("user_a != user_b")
+    # Counted pairs are joined to the links, which are half as many as the entries.
+    scored = adj.entries_of_links(links.join(all_mutual_counts(g), ["user_a", "user_b"]), "mutual_count")
+    return rows_at_group_max(scored, "user_id", "mutual_count", heavy_keys(adj.entries_of_links(links), "user_id"))
 
 
 TOP_MUTUAL_FRIENDS_PER_USER_SQL = FRIEND_GRAPH_VIEWS + """

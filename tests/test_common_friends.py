@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from conftest import line_table
 
 from friendgraph.operators import adjacency as adj
 from friendgraph.operators.common_friends import MANY_LINKS, common_friend_counts, common_friend_lists, owned_links
+from friendgraph.plans import graph
 from friendgraph.plans.inputs import FriendGraph
 
 HUB = 1
@@ -51,3 +53,16 @@ def test_the_longer_list_of_a_pair_is_joined_last(spark):
     for r in found.collect():
         assert r.friends_a == (sorted(lists[r.user_a]) if r.user_b in lists[r.user_a] else None)
         assert r.friends_b == (sorted(lists[r.user_b]) if r.user_a in lists[r.user_b] and r.user_a != r.user_b else None)
+
+
+def test_top_friends_are_found_from_the_links_alone(spark, tmp_path, monkeypatch):
+    lists, lines = hub_lines()
+    line_table(spark, lines).write.parquet(str(tmp_path / "friend_lines.parquet"))
+    monkeypatch.setattr(FriendGraph, "edges", property(lambda g: pytest.fail("the entries are stored as well")))
+    found = {}
+    for r in graph.top_mutual_friends_per_user(spark, str(tmp_path)).collect():
+        found.setdefault(r.user_id, {})[r.friend_id] = r.mutual_count
+    shared = lambda a, b: len(set(lists[a]) & set(lists[b])) if a in lists[b] else 0
+    for user, friends in lists.items():
+        counts = {f: shared(user, f) for f in friends if f != user}
+        assert found[user] == {f: n for f, n in counts.items() if n == max(counts.values())}
